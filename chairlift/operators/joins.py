@@ -1,0 +1,25 @@
+"""Join helpers: broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension side, in rows, that is ever shipped to every executor.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when the DataFrame has no more than max_rows rows.
+
+    Reads at most max_rows + 1 rows, so the check stays cheap on a big table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a side for broadcast only if its row count is proven small.
+
+    Otherwise the side is returned unchanged and Spark plans a shuffle join.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
