@@ -77,10 +77,13 @@ def flag_trips(visit_rows: DataFrame) -> DataFrame:
 def _gap_bucket(bucket_days: int):
     start = F.col("visit_start_date")
     days = F.datediff(F.to_date(start), F.lit("1970-01-01").cast("date"))
-    return (F.when(start.isNotNull(), F.floor(days / F.lit(bucket_days)))
-            .otherwise(F.lit(NULL_START_BUCKET_BASE)
-                       + F.floor(F.col("visit_key") / F.lit(NULL_START_KEYS_PER_BUCKET)))
-            .cast("long"))
+    bucket = (F.when(start.isNotNull(), F.floor(days / F.lit(bucket_days)))
+              .otherwise(F.lit(NULL_START_BUCKET_BASE)
+                         + F.floor(F.col("visit_key") / F.lit(NULL_START_KEYS_PER_BUCKET)))
+              .cast("long"))
+    # Never NULL in fact; saying so lets the optimizer keep both uses of the
+    # shuffled trips identical, so the shuffle is computed once and reused.
+    return F.coalesce(bucket, F.lit(NULL_START_BUCKET_BASE - 1))
 
 
 def _trip_order():
@@ -111,20 +114,21 @@ def trip_gaps(unique: DataFrame) -> DataFrame:
     earlier bucket, taken from one summary row per (customer, bucket). NULL for
     a customer's first trip or when either date is NULL; negative on overlap.
     """
-    order = _trip_order()
-    in_bucket = Window.partitionBy("customer_key", "_bucket").orderBy(*[c for c in order])
-    with_prev = unique.withColumn(
-        "_prev", F.lag(F.struct(F.col("visit_end_date").alias("end")), 1).over(in_bucket))
-
-    last_in_bucket = (unique.groupBy("customer_key", "_bucket")
-                      .agg(F.max(F.struct(*order, F.col("visit_end_date").alias("end")))
-                           .alias("_last")))
+    in_bucket = Window.partitionBy("customer_key", "_bucket").orderBy(*_trip_order())
+    end_struct = F.struct(F.col("visit_end_date").alias("end"))
+    windowed = (unique
+                .withColumn("_prev", F.lag(end_struct, 1).over(in_bucket))
+                .withColumn("_is_last", F.lead(F.lit(1), 1).over(in_bucket).isNull()))
+
+    # One row per (customer, bucket): the end of the bucket's last trip, carried
+    # to the customer's next non-empty bucket. Both branches read the same
+    # shuffled rows, so the shuffle runs once.
     by_bucket = Window.partitionBy("customer_key").orderBy("_bucket")
-    carried = last_in_bucket.select(
-        "customer_key", "_bucket",
-        F.lag(F.struct(F.col("_last.end").alias("end")), 1).over(by_bucket).alias("_carry"))
+    carried = (windowed.where("_is_last")
+               .select("customer_key", "_bucket", end_struct.alias("_last"))
+               .select("customer_key", "_bucket", F.lag("_last", 1).over(by_bucket).alias("_carry")))
 
-    joined = with_prev.join(carried, ["customer_key", "_bucket"])
+    joined = windowed.join(carried, ["customer_key", "_bucket"])
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return joined.select(
         *TRIP_COLUMNS,

@@ -15,3 +15,18 @@ def test_matches_reference_sql(spark, request, name, folder):
     n = assert_same_rows(df, raw_dir, reference_sql(name))
     if name != "guest_label_rejects":
         assert n > 0
+
+
+@pytest.mark.parametrize("name", ["primary_key_check", "declared_tests", "referential_coverage"])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_checks_match_reference_sql(spark, request, name, folder):
+    raw_dir = request.getfixturevalue(folder)
+    df = getattr(warehouse, name)(spark, raw_dir)
+    assert assert_same_rows(df, raw_dir, reference_sql(name)) > 0
+
+
+@pytest.mark.parametrize("name", ["stage_resorts", "stage_guests", "stage_visits", "stage_transactions",
+                                  "warehouse_refresh"])
+def test_stored_tables_match_reference_sql(spark, odd_dir, name):
+    df = getattr(warehouse, name)(spark, odd_dir)
+    assert assert_same_rows(df, odd_dir, reference_sql(name)) > 0
