@@ -94,3 +94,8 @@ def stand_in_churn_score(age: str | Column = "age") -> Column:
     Used to exercise thresholding and metrics without a fitted model.
     """
     return ((F.lit(100) - F.coalesce(col(age), F.lit(STAND_IN_MISSING_AGE))) / F.lit(100)).cast("double")
+
+
+def timestamp_ntz_literal(value) -> Column:
+    """A timestamp without time zone, exactly as written, whatever the session zone."""
+    return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))

@@ -12,7 +12,7 @@ pipeline, which compared a churn prediction (1 = churn) with the renewal label
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairlift.operators.ordering import running_totals, stack_rows
@@ -75,7 +75,7 @@ def best_threshold_value(scored: DataFrame, label: str = LABEL, score: str = SCO
     return float(row["threshold"])
 
 
-def apply_threshold(score: str | F.Column, threshold: float) -> F.Column:
+def apply_threshold(score: str | Column, threshold: float) -> Column:
     """1 (churn) when the score is at or above the threshold, else 0."""
     s = F.col(score) if isinstance(score, str) else score
     return (s >= F.lit(float(threshold))).cast("int")
