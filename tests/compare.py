@@ -40,10 +40,21 @@ def _key(row):
 
 
 def normalised(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
+    out = [tuple(list(v) if isinstance(v, (list, tuple)) else _norm(v) for v in row) for row in rows]
     return sorted(out, key=lambda r: tuple((v is None, repr(v)) for v in r))
 
 
+def _assert_close(a, b, tol, context):
+    if isinstance(a, float) and isinstance(b, float):
+        assert math.isclose(a, b, rel_tol=tol, abs_tol=tol), context
+    elif isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        assert len(a) == len(b), context
+        for x, y in zip(a, b):
+            _assert_close(_norm(x), _norm(y), tol, context)
+    else:
+        assert a == b, context
+
+
 def assert_same_rows(spark_df, raw_dir: str, sql: str, float_tol: float = 1e-9) -> int:
     names, expected = duckdb_rows(raw_dir, sql)
     assert list(spark_df.columns) == names, (spark_df.columns, names)
@@ -52,8 +63,5 @@ def assert_same_rows(spark_df, raw_dir: str, sql: str, float_tol: float = 1e-9)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=float_tol, abs_tol=float_tol), (g, w)
-            else:
-                assert a == b, (g, w)
+            _assert_close(a, b, float_tol, (g, w))
     return len(got)
