@@ -32,5 +32,5 @@ def reference_sql(name: str) -> str:
 
 def reference_sql_names() -> list[str]:
     """Queries that have reference SQL (fragments excluded)."""
-    fragments = {"silver_tables", "gold_tables", "scored_features"}
+    fragments = {"silver_tables", "gold_tables", "scored_features", "upserted_silver"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in fragments)
