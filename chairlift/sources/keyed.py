@@ -94,6 +94,8 @@ class KeyedTable:
         map-side before the shuffle.
         """
         rest = [f.name for f in self.schema.fields if f.name not in self.key and f.name not in self.order]
+        if not self.order and not rest:
+            return rows.select(*self.key).distinct()
         best = F.max(F.struct(*[F.col(c) for c in self.order + rest])).alias("_best")
         return rows.groupBy(*self.key).agg(best).select(
             *self.key, *[F.col(f"_best.{c}").alias(c) for c in self.order + rest]
