@@ -16,8 +16,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of value ranges the ordered rows are cut into per group.
-DEFAULT_BUCKETS = 512
+# Rows per value range: each range's running total is one window task.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
 SKETCH_ACCURACY = 10_000
 
 
@@ -27,28 +28,38 @@ def _with_group(df: DataFrame, partition_cols: list[str]) -> tuple[DataFrame, li
     return df.withColumn("_group", F.lit(0)), ["_group"]
 
 
+def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Value ranges needed so that no range holds more than about rows_per_bucket rows."""
+    n = df.count()
+    return max(1, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
+
+
 def running_totals(df: DataFrame, value_col: str, weight_cols: list[str],
                    partition_cols: list[str] | tuple = (), descending: bool = False,
-                   tiebreak_cols: list[str] | tuple = (), buckets: int = DEFAULT_BUCKETS,
+                   tiebreak_cols: list[str] | tuple = (), buckets: int | None = None,
                    prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of weight_cols, ordered by value_col within each group.
 
     df must be numeric in value_col. Rows equal in (group, value, tiebreaks)
     should be pre-aggregated; otherwise their relative order is arbitrary.
     The number of groups must be small (a few thousand at most): one row per
-    group and value range is broadcast.
+    group and value range is broadcast. `buckets` (value ranges per group)
+    defaults to one per million rows of df.
     """
     data, groups = _with_group(df, list(partition_cols))
     key = -F.col(value_col) if descending else F.col(value_col)
     data = data.withColumn("_k", key.cast("double"))
 
-    n_cuts = max(buckets - 1, 1)
-    fractions = [i / (n_cuts + 1) for i in range(1, n_cuts + 1)]
-    bounds = data.groupBy(*groups).agg(
-        F.percentile_approx("_k", fractions, SKETCH_ACCURACY).alias("_bounds"))
-    bucketed = (data.join(F.broadcast(bounds), groups)
-                .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_k"))))
-                .drop("_bounds"))
+    buckets = buckets if buckets is not None else bucket_count(df)
+    if buckets <= 1:
+        bucketed = data.withColumn("_b", F.lit(0))
+    else:
+        fractions = [i / buckets for i in range(1, buckets)]
+        bounds = data.groupBy(*groups).agg(
+            F.percentile_approx("_k", fractions, SKETCH_ACCURACY).alias("_bounds"))
+        bucketed = (data.join(F.broadcast(bounds), groups)
+                    .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_k"))))
+                    .drop("_bounds"))
 
     totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weight_cols])
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

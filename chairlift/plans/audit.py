@@ -47,7 +47,7 @@ def top_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def quartiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Exact first and third quartiles of each numeric feature."""
-    return quality.quartiles(customer_features(spark, raw_dir))
+    return quality.quartiles(materialised_features(spark, raw_dir))
 
 
 def quartiles_approx(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -47,6 +47,9 @@ class KeyedTable:
     order: list[str]
     buckets: int = 64
 
+    def __post_init__(self) -> None:
+        self._entries: list | None = None
+
     def _manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
@@ -56,24 +59,31 @@ class KeyedTable:
     def manifest(self) -> DataFrame | None:
         return read_if_exists(self.spark, self._manifest_path(), MANIFEST_SCHEMA)
 
+    def entries(self) -> list:
+        """Manifest rows, read once per table object and kept current by its commits.
+
+        The manifest is small metadata (one row per bucket a batch touched);
+        this object is its only writer while it merges.
+        """
+        if self._entries is None:
+            manifest = self.manifest()
+            self._entries = [] if manifest is None else [tuple(r) for r in manifest.collect()]
+        return self._entries
+
     def committed_batches(self) -> set[str]:
-        manifest = self.manifest()
-        if manifest is None:
-            return set()
-        return {r[0] for r in manifest.select("batch_id").distinct().collect()}
+        return {e[3] for e in self.entries()}
 
     def bucket_of(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     def _current_paths(self, only: set[int] | None = None) -> list[str]:
-        """Folder of the newest committed version of each bucket (one row per bucket)."""
-        manifest = self.manifest()
-        if manifest is None:
-            return []
-        latest = (manifest.where(F.col("bucket") != NO_BUCKET).groupBy("bucket")
-                  .agg(F.max(F.struct("version", "has_rows")).alias("v")).collect())
-        return [f"{self._data_path(r['v']['version'])}/_bucket={r['bucket']}" for r in latest
-                if (only is None or r["bucket"] in only) and r["v"]["has_rows"]]
+        """Folder of the newest committed version of each bucket."""
+        newest: dict[int, tuple[str, bool]] = {}
+        for bucket, version, has_rows, _, _ in self.entries():
+            if bucket != NO_BUCKET and (bucket not in newest or version > newest[bucket][0]):
+                newest[bucket] = (version, has_rows)
+        return [f"{self._data_path(v)}/_bucket={b}" for b, (v, has_rows) in sorted(newest.items())
+                if has_rows and (only is None or b in only)]
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -126,6 +136,7 @@ class KeyedTable:
         entries = entries or [(NO_BUCKET, version, False, batch_id, now)]
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._manifest_path())
+        self.entries().extend(entries)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: str) -> bool:
         """Replace every row whose key is in `keys` by `rows` (which may lack some keys).
