@@ -5,9 +5,10 @@ and a churn score. Rows are first reduced to one row per distinct score with
 its churner and renewer counts; cumulative counts over scores come from the
 distributed running totals, so no step needs all scores in one task.
 
-`polarity='reference'` reproduces the as-written numbers of the original
-pipeline, which compared a churn prediction (1 = churn) with the renewal label
-(1 = renewed) as if both meant the same class.
+`polarity='reference'` gives the numbers of the older convention found in the
+stored model history: a churn flag (1 = churn) compared with the renewal label
+(1 = renewed) as if both meant the same class. It exists so that new models
+can be compared with stored metrics.
 """
 
 from __future__ import annotations
@@ -159,7 +160,7 @@ def classification_metrics(scored: DataFrame, threshold: float, label: str = LAB
 
     polarity 'churn' treats churn as positive throughout. 'reference' compares
     the churn flag (1 = churn) with the renewal label (1 = renewed) directly,
-    as the original pipeline did; its average precision keeps churn positive.
+    the stored history's convention; its average precision keeps churn positive.
     """
     both = ranking_metrics(score_groups(scored, label, score), threshold)
     n = F.col("churners") + F.col("renewers")

@@ -22,16 +22,22 @@ MAX_BUCKETS = 4096
 SKETCH_ACCURACY = 10_000
 
 
-def _with_group(df: DataFrame, partition_cols: list[str]) -> tuple[DataFrame, list[str]]:
-    if partition_cols:
-        return df, list(partition_cols)
-    return df.withColumn("_group", F.lit(0)), ["_group"]
-
-
-def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+def bucket_count(df: DataFrame, rows_per_bucket: int | None = None) -> int:
     """Value ranges needed so that no range holds more than about rows_per_bucket rows."""
+    per = rows_per_bucket or ROWS_PER_BUCKET
     n = df.count()
-    return max(1, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
+    return max(1, min(MAX_BUCKETS, -(-n // per)))
+
+
+def _range_offsets(totals: list, groups: list[str], weight_cols: list[str]) -> list[tuple]:
+    """Exclusive prefix sums of the range totals, per group, in range order."""
+    out, running = [], {}
+    for row in sorted(totals, key=lambda r: (tuple(r[g] for g in groups), r["_b"])):
+        key = tuple(row[g] for g in groups)
+        acc = running.setdefault(key, [0] * len(weight_cols))
+        out.append((*key, row["_b"], *acc))
+        running[key] = [a + (row[f"_t_{w}"] or 0) for a, w in zip(acc, weight_cols)]
+    return out
 
 
 def running_totals(df: DataFrame, value_col: str, weight_cols: list[str],
@@ -42,39 +48,45 @@ def running_totals(df: DataFrame, value_col: str, weight_cols: list[str],
 
     df must be numeric in value_col. Rows equal in (group, value, tiebreaks)
     should be pre-aggregated; otherwise their relative order is arbitrary.
-    The number of groups must be small (a few thousand at most): one row per
-    group and value range is broadcast. `buckets` (value ranges per group)
-    defaults to one per million rows of df.
+    The number of groups must be small (a few thousand at most): range
+    bounds and range totals, one row per group and range, pass through the
+    driver. `buckets` (value ranges per group) defaults to one per million
+    rows of df; with a single range the whole group is one window task.
     """
-    data, groups = _with_group(df, list(partition_cols))
+    groups = list(partition_cols)
     key = -F.col(value_col) if descending else F.col(value_col)
-    data = data.withColumn("_k", key.cast("double"))
+    data = df.withColumn("_k", key.cast("double"))
 
     buckets = buckets if buckets is not None else bucket_count(df)
     if buckets <= 1:
         bucketed = data.withColumn("_b", F.lit(0))
     else:
         fractions = [i / buckets for i in range(1, buckets)]
-        bounds = data.groupBy(*groups).agg(
-            F.percentile_approx("_k", fractions, SKETCH_ACCURACY).alias("_bounds"))
-        bucketed = (data.join(F.broadcast(bounds), groups)
-                    .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_k"))))
+        sketch = F.percentile_approx("_k", fractions, SKETCH_ACCURACY).alias("_bounds")
+        if groups:
+            bounds = data.groupBy(*groups).agg(sketch)
+            bucketed = data.join(F.broadcast(bounds), groups)
+        else:
+            cuts = data.agg(sketch).first()[0] or []
+            bucketed = data.withColumn("_bounds", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
+        bucketed = (bucketed.withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_k"))))
                     .drop("_bounds"))
 
-    totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weight_cols])
-    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_b", *[
-        F.coalesce(F.sum(f"_t_{w}").over(before), F.lit(0)).alias(f"_o_{w}") for w in weight_cols])
-
     within = (Window.partitionBy(*groups, "_b").orderBy("_k", *tiebreak_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = bucketed.join(F.broadcast(offsets), groups + ["_b"])
+    if buckets <= 1:
+        out = bucketed
+        offset = {w: F.lit(0) for w in weight_cols}
+    else:
+        totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weight_cols]).collect()
+        offsets_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+                                    if f.name in groups] + ["_b int"] + [f"_o_{w} long" for w in weight_cols])
+        offsets = df.sparkSession.createDataFrame(_range_offsets(totals, groups, weight_cols), offsets_schema)
+        out = bucketed.join(F.broadcast(offsets), groups + ["_b"])
+        offset = {w: F.col(f"_o_{w}") for w in weight_cols}
     for w in weight_cols:
-        out = out.withColumn(f"{prefix}{w}", F.col(f"_o_{w}") + F.sum(w).over(within))
-    drop = ["_k", "_b"] + [f"_o_{w}" for w in weight_cols]
-    if not partition_cols:
-        drop.append("_group")
-    return out.drop(*drop)
+        out = out.withColumn(f"{prefix}{w}", offset[w] + F.sum(w).over(within))
+    return out.drop("_k", "_b", *[f"_o_{w}" for w in weight_cols])
 
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -131,8 +143,14 @@ def _all_features(df: DataFrame, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "feature string, _pos int")
 
 
-def ordered_by_position(df: DataFrame) -> DataFrame:
-    return df.orderBy("_pos").drop("_pos")
+def sorted_report(df: DataFrame, *cols) -> DataFrame:
+    """Sort a small report result in one task.
+
+    A global orderBy samples its input to pick range boundaries, which runs
+    the whole upstream plan an extra time; a report of a few dozen rows is
+    instead moved to one partition and sorted there.
+    """
+    return df.repartition(1).sortWithinPartitions(*cols)
 
 
 def stack_rows(row_df: DataFrame, entries: list[dict[str, Column]]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from chairlift.functions.columns import percent, round_half_up
 from chairlift.operators.joins import bounded_broadcast
-from chairlift.operators.ordering import stack_rows, union_all, wide_quantiles
+from chairlift.operators.ordering import sorted_report, stack_rows, union_all, wide_quantiles
 
 KEY = "customer_key"
 LABEL = "renewal_in_subsequent_season"
@@ -57,7 +57,17 @@ def null_profile(features: DataFrame, label: str = LABEL) -> DataFrame:
         F.when(share > F.lit(NULL_WARN_SHARE), F.lit("High")).otherwise(F.lit("OK")).alias("status"),
         ((F.col("column_name") == F.lit(label)) & F.coalesce(null_pct > F.lit(LABEL_NULL_LIMIT_PCT), F.lit(False)))
         .alias("label_fail"))
-        .orderBy("_pos").drop("_pos"))
+        .transform(lambda df: sorted_report(df, "_pos")).drop("_pos"))
+
+
+def preview(features: DataFrame, n: int = 100, key: str = KEY) -> DataFrame:
+    """The first n rows by key (then by the other columns): a stable sample.
+
+    A top-n (each task keeps its best n, then one merge), not a sort of the
+    whole table.
+    """
+    rest = [c for c in features.columns if c != key]
+    return features.orderBy(*[F.asc_nulls_last(c) for c in [key] + rest]).limit(n)
 
 
 def frequency_table(df: DataFrame, column: str) -> tuple[DataFrame, int]:
@@ -73,8 +83,7 @@ def target_distribution(features: DataFrame, label: str = LABEL) -> DataFrame:
     with_pct = counts.withColumn("pct", percent("count", F.lit(total)))
     smallest = with_pct.agg(F.min("pct")).first()[0]
     imbalanced = smallest is None or smallest < IMBALANCE_MIN_PCT
-    return (with_pct.withColumn("imbalanced", F.lit(bool(imbalanced)))
-            .orderBy(F.asc_nulls_last(label)))
+    return sorted_report(with_pct.withColumn("imbalanced", F.lit(bool(imbalanced))), F.asc_nulls_last(label))
 
 
 def join_coverage(features: DataFrame) -> DataFrame:
@@ -94,8 +103,9 @@ def category_health(features: DataFrame, column: str = CATEGORICAL) -> DataFrame
     """Frequency of each category value with rare values (under 1%) flagged."""
     counts, total = frequency_table(features, column)
     pct = percent("count", F.lit(total))
-    return (counts.select(column, "count", pct.alias("pct"), (pct < F.lit(RARE_CATEGORY_PCT)).alias("rare"))
-            .orderBy(F.desc("count"), F.asc_nulls_last(column)))
+    return sorted_report(
+        counts.select(column, "count", pct.alias("pct"), (pct < F.lit(RARE_CATEGORY_PCT)).alias("rare")),
+        F.desc("count"), F.asc_nulls_last(column))
 
 
 def top_categories(features: DataFrame, column: str = CATEGORICAL, k: int = 10) -> DataFrame:
@@ -104,14 +114,14 @@ def top_categories(features: DataFrame, column: str = CATEGORICAL, k: int = 10)
     top = counts.orderBy(F.desc("count"), F.asc_nulls_last(column)).limit(k)
     order = Window.orderBy(F.desc("count"), F.asc_nulls_last(column))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), column, "count",
-                      percent("count", F.lit(total)).alias("pct")).orderBy("rank")
+                      percent("count", F.lit(total)).alias("pct"))
 
 
 def quartiles(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact first and third quartiles of each numeric column."""
     columns = columns or numeric_columns(features)
     result = wide_quantiles(features, columns, {"q1": 0.25, "q3": 0.75})
-    return result.orderBy("_pos").select("feature", "q1", "q3")
+    return sorted_report(result, "_pos").select("feature", "q1", "q3")
 
 
 def quartiles_approx(features: DataFrame, columns: list[str] | None = None,

@@ -23,14 +23,16 @@ from chairlift.operators import staging
 from chairlift.operators.ordering import union_all
 from chairlift.sources import raw as raw_src
 from chairlift.sources.keyed import KeyedTable
-from chairlift.sources.tables import TableStore
+from chairlift.sources.tables import path_exists
 
 # Which delivery of a key wins: latest landing time, then these columns.
 GUEST_ORDER = ["loaded_at", "age", "renewal_in_subsequent_season", "state"]
 VISIT_ORDER = ["loaded_at", "visit_start_date", "visit_end_date", "resort_key", "customer_key"]
 TRANSACTION_ORDER = ["loaded_at", "purchase_date", "visit_key", "customer_key", "purchase_product"]
 
-DEFAULT_BUCKETS = 64
+# Key-hash buckets per table: a merge rewrites the buckets its batch touches.
+# Size it so one bucket is about a gigabyte for large tables.
+DEFAULT_BUCKETS = 32
 
 
 def guest_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
@@ -92,7 +94,7 @@ class IncrementalFeatures:
         self.transactions = transaction_table(spark, f"{root}/silver_transactions", buckets)
         self.features = KeyedTable(spark, f"{root}/gold_features", feature_schema(spark, resorts),
                                    ["customer_key"], [], buckets)
-        self.scratch = TableStore(spark, f"{root}/affected")
+        self.affected_root = f"{root}/affected"
 
     def _previous_customers(self, table: KeyedTable, rows: DataFrame, key: str) -> DataFrame:
         """Customers currently on file for the keys a batch re-delivers."""
@@ -101,15 +103,20 @@ class IncrementalFeatures:
         return table.read_buckets({int(b) for b in buckets}).join(keys, key, "left_semi").select("customer_key")
 
     def affected_customers(self, batch: Batch) -> DataFrame:
-        """Customers whose feature row a batch can change; stored before any merge."""
-        name = f"affected_{batch.batch_id}"
-        if not self.scratch.exists(name):
+        """Customers whose feature row a batch can change; written before any merge.
+
+        A complete earlier write (its _SUCCESS marker present) is reused, so a
+        restart after some merges still knows the customers of the stopped batch.
+        """
+        path = f"{self.affected_root}/{batch.batch_id}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
             parts = [batch.guests.select("customer_key"), batch.visits.select("customer_key"),
                      batch.transactions.select("customer_key"),
                      self._previous_customers(self.visits, batch.visits, "visit_key"),
                      self._previous_customers(self.transactions, batch.transactions, "purchase_key")]
-            self.scratch.publish(name, union_all(parts).where(F.col("customer_key").isNotNull()).distinct())
-        return self.scratch.read(name)
+            (union_all(parts).where(F.col("customer_key").isNotNull()).distinct()
+             .write.mode("overwrite").parquet(path))
+        return self.spark.read.schema("customer_key long").parquet(path)
 
     def apply(self, batch: Batch) -> bool:
         """Merge a batch into silver and refresh the affected feature rows.

@@ -20,6 +20,11 @@ def materialised_features(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customer_features(spark, raw_dir).checkpoint(eager=True)
 
 
+def preview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The first 100 feature rows by customer key."""
+    return quality.preview(customer_features(spark, raw_dir))
+
+
 def null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of NULLs per feature column; flags above 5% and a label above 10%."""
     return quality.null_profile(customer_features(spark, raw_dir))

@@ -50,7 +50,7 @@ def classification_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def classification_metrics_reference(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Metric bundle at the best threshold with the original pipeline's polarity."""
+    """Metric bundle at the best threshold in the stored model history's polarity."""
     scored = stand_in_scores(spark, raw_dir)
     return metrics.classification_metrics(scored, metrics.best_threshold_value(scored),
                                           polarity="reference")

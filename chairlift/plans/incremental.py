@@ -17,23 +17,28 @@ from chairlift.sources import raw as raw_src
 LANDING_PERIOD = "year"
 
 
+def _period_of(period: str):
+    """Start of a row's landing period, as text that is safe in a folder name."""
+    return F.date_format(F.date_trunc(period, "loaded_at"), "yyyyMMdd'T'HHmmss")
+
+
 def landing_periods(*tables: DataFrame, period: str = LANDING_PERIOD) -> list[str]:
     """Distinct landing periods over the given raw tables, oldest first."""
     found: set[str] = set()
     for t in tables:
-        found |= {r[0] for r in t.select(F.date_trunc(period, "loaded_at").cast("string")).distinct().collect()}
+        found |= {r[0] for r in t.select(_period_of(period)).distinct().collect()}
     return sorted(found)
 
 
 def in_period(raw: DataFrame, start: str, period: str = LANDING_PERIOD) -> DataFrame:
-    return raw.where(F.date_trunc(period, "loaded_at").cast("string") == F.lit(start))
+    return raw.where(_period_of(period) == F.lit(start))
 
 
 def _upsert(spark: SparkSession, raw_dir: str, table: str, make, silver, period: str) -> DataFrame:
     raw = raw_src.read_raw_dir(spark, raw_dir, table)
     keyed = make(spark, new_work_dir(spark, f"upsert-{table}"))
     for start in landing_periods(raw, period=period):
-        keyed.merge(in_period(raw, start, period), batch_id=f"{table}@{start}")
+        keyed.merge(in_period(raw, start, period), batch_id=f"{table}-{start}")
     return silver(keyed.read())
 
 
@@ -62,6 +67,6 @@ def incremental_customer_features(spark: SparkSession, raw_dir: str, period: str
     resorts = staging.stage_resorts(raw_src.read_raw_dir(spark, raw_dir, raw_src.RESORT_DIMENSIONS))
     state = upsert.IncrementalFeatures(spark, root or new_work_dir(spark, "incremental"), resorts)
     for start in landing_periods(guests, visits, transactions, period=period):
-        state.apply(upsert.Batch(f"landed@{start}", in_period(guests, start, period),
+        state.apply(upsert.Batch(f"landed-{start}", in_period(guests, start, period),
                                  in_period(visits, start, period), in_period(transactions, start, period)))
     return state.features.read()

@@ -123,6 +123,16 @@ class TableStore:
             raise LookupError(f"table {name} has no committed version in {self.root}")
         return self.spark.read.parquet(self._version_path(name, version))
 
+    def register_views(self, names: list[str] | None = None) -> list[str]:
+        """Name the current version of each table as a temporary view for SQL.
+
+        Views are bound to the version current now; call again after a refresh.
+        """
+        names = names if names is not None else [n for n in child_names(self.spark, self.root) if self.exists(n)]
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
+
     def ensure(self, name: str, schema: T.StructType) -> None:
         """Create an empty table with this layout if it has never been written."""
         if not self.exists(name):

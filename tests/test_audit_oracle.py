@@ -13,3 +13,17 @@ def test_matches_reference_sql(spark, request, name, folder):
     raw_dir = request.getfixturevalue(folder)
     df = getattr(audit, name)(spark, raw_dir)
     assert assert_same_rows(df, raw_dir, reference_sql(name)) > 0
+
+
+def test_approximate_quartiles_are_values_within_the_rank_error(spark, medium_dir):
+    features = audit.materialised_features(spark, medium_dir)
+    approx = {r.feature: (r.q1, r.q3) for r in audit.quality.quartiles_approx(features).collect()}
+    pdf = features.toPandas()
+    for feature, (q1, q3) in approx.items():
+        values = sorted(float(v) for v in pdf[feature].dropna())
+        n = len(values)
+        assert q1 <= q3
+        for q, p in ((q1, 0.25), (q3, 0.75)):
+            assert q in values
+            lo, hi = values.index(q) + 1, n - values[::-1].index(q)
+            assert lo - 0.001 * n - 1 <= p * n <= hi + 0.001 * n + 1

@@ -49,6 +49,8 @@ def test_table_store_replaces_atomically_and_resumes(spark):
     store.publish("t", spark.createDataFrame([(2,), (3,)], "x int"), run_id="r2")
     assert sorted(r.x for r in store.read("t").collect()) == [2, 3]
     assert store.committed_in_run("t", "r1") and not store.committed_in_run("t", "r3")
+    assert store.register_views() == ["t"]
+    assert spark.sql("SELECT sum(x) AS s FROM t").first().s == 5
 
 
 def test_raw_reader_rejects_a_missing_column(spark):

@@ -30,3 +30,22 @@ def test_checks_match_reference_sql(spark, request, name, folder):
 def test_stored_tables_match_reference_sql(spark, odd_dir, name):
     df = getattr(warehouse, name)(spark, odd_dir)
     assert assert_same_rows(df, odd_dir, reference_sql(name)) > 0
+
+
+def test_refresh_resumes_after_a_stop_and_reruns_identically(spark, small_dir):
+    from chairlift.sources import raw as raw_src
+    from chairlift.sources.tables import TableStore
+
+    store = TableStore.fresh(spark, "test-refresh")
+    # A run that stopped once the silver tables were committed.
+    for name, table, stage in warehouse.SILVER_STEPS:
+        store.publish(name, stage(raw_src.read_raw_dir(spark, small_dir, table)), run_id="stopped")
+    warehouse.refresh(spark, small_dir, store, run_id="stopped")
+    assert store.commits("silver_guests").count() == 1
+    first = store.read("gold_features")
+    expected = warehouse.customer_features(spark, small_dir)
+    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
+    warehouse.refresh(spark, small_dir, store)
+    second = store.read("gold_features")
+    assert second.exceptAll(first).count() == 0 and first.exceptAll(second).count() == 0
+    assert store.commits("gold_features").count() == 2
