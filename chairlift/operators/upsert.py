@@ -23,7 +23,7 @@ from chairlift.operators import staging
 from chairlift.operators.ordering import union_all
 from chairlift.sources import raw as raw_src
 from chairlift.sources.keyed import KeyedTable
-from chairlift.sources.tables import path_exists
+from chairlift.sources.tables import child_names, new_version_id, path_exists
 
 # Which delivery of a key wins: latest landing time, then these columns.
 GUEST_ORDER = ["loaded_at", "age", "renewal_in_subsequent_season", "state"]
@@ -105,17 +105,22 @@ class IncrementalFeatures:
     def affected_customers(self, batch: Batch) -> DataFrame:
         """Customers whose feature row a batch can change; written before any merge.
 
-        A complete earlier write (its _SUCCESS marker present) is reused, so a
-        restart after some merges still knows the customers of the stopped batch.
+        Each attempt writes to a folder of its own; the first attempt that
+        finished (its _SUCCESS marker present) is reused, so a restart after
+        some merges still knows the customers of the stopped batch.
         """
-        path = f"{self.affected_root}/{batch.batch_id}"
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+        folder = f"{self.affected_root}/{batch.batch_id}"
+        finished = sorted(a for a in child_names(self.spark, folder)
+                          if path_exists(self.spark, f"{folder}/{a}/_SUCCESS"))
+        if finished:
+            path = f"{folder}/{finished[0]}"
+        else:
+            path = f"{folder}/attempt-{new_version_id()}"
             parts = [batch.guests.select("customer_key"), batch.visits.select("customer_key"),
                      batch.transactions.select("customer_key"),
                      self._previous_customers(self.visits, batch.visits, "visit_key"),
                      self._previous_customers(self.transactions, batch.transactions, "purchase_key")]
-            (union_all(parts).where(F.col("customer_key").isNotNull()).distinct()
-             .write.mode("overwrite").parquet(path))
+            union_all(parts).where(F.col("customer_key").isNotNull()).distinct().write.parquet(path)
         return self.spark.read.schema("customer_key long").parquet(path)
 
     def apply(self, batch: Batch) -> bool:

@@ -80,7 +80,7 @@ def prepare_split(features: DataFrame, seed: int = model.SEED) -> PreparedSplit:
 
 def train_and_register(spark: SparkSession, features: DataFrame, deployment: Deployment,
                        model_name: str = MODEL_NAME, n_trials: int = model.N_TRIALS,
-                       space: dict | None = None, parallelism: int = 4,
+                       space: dict | None = None, parallelism: int = 8,
                        trained_at: dt.datetime | None = None, seed: int = model.SEED) -> DataFrame:
     """Split, tune, threshold, measure, store and register one model.
 
@@ -107,14 +107,14 @@ def train_and_register(spark: SparkSession, features: DataFrame, deployment: Dep
 
 
 def train_churn_model(spark: SparkSession, raw_dir: str, n_trials: int = model.N_TRIALS,
-                      space: dict | None = None, parallelism: int = 4) -> DataFrame:
+                      space: dict | None = None, parallelism: int = 8) -> DataFrame:
     """Train, threshold and register a churn model on the feature table."""
     return train_and_register(spark, customer_features(spark, raw_dir), Deployment.for_data(spark, raw_dir),
                               n_trials=n_trials, space=space, parallelism=parallelism)
 
 
 def tune_model(spark: SparkSession, raw_dir: str, n_trials: int = model.N_TRIALS,
-               space: dict | None = None, parallelism: int = 4) -> DataFrame:
+               space: dict | None = None, parallelism: int = 8) -> DataFrame:
     """Every candidate of the seeded search with its holdout threshold and F2."""
     data = prepare_split(customer_features(spark, raw_dir))
     trials = model.tune(data.train, data.holdout, data.preparation, data.churn_weight,
@@ -190,7 +190,7 @@ def score_customers(spark: SparkSession, raw_dir: str, **train_args) -> DataFram
 
 
 def refresh_train_score(spark: SparkSession, raw_dir: str, n_trials: int = model.N_TRIALS,
-                        space: dict | None = None, parallelism: int = 4) -> DataFrame:
+                        space: dict | None = None, parallelism: int = 8) -> DataFrame:
     """Rebuild the warehouse, train and register one model, then score everyone.
 
     Each step starts only after the previous one succeeded; the stored gold

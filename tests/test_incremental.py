@@ -64,3 +64,34 @@ def test_features_after_every_batch_equal_a_full_rebuild(spark, small_dir):
         got = state.features.read()
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
     assert got.groupBy("customer_key").count().where("count > 1").count() == 0
+
+
+def test_a_batch_stopped_after_some_merges_is_finished_on_restart(spark, small_dir):
+    guests = raw_src.read_raw_dir(spark, small_dir, raw_src.GUEST_DEMOGRAPHICS)
+    visits = raw_src.read_raw_dir(spark, small_dir, raw_src.GUEST_VISITATION)
+    transactions = raw_src.read_raw_dir(spark, small_dir, raw_src.GUEST_TRANSACTIONS)
+    resorts = staging.stage_resorts(raw_src.read_raw_dir(spark, small_dir, raw_src.RESORT_DIMENSIONS))
+    root = new_work_dir(spark, "t-restart")
+    first = upsert.IncrementalFeatures(spark, root, resorts, buckets=4)
+    batch = upsert.Batch("all", guests, visits, transactions)
+    first.affected_customers(batch)
+    first.guests.merge(batch.guests, batch.batch_id)  # the run stops here
+    again = upsert.IncrementalFeatures(spark, root, resorts, buckets=4)
+    assert again.apply(batch)
+    assert not again.apply(batch)
+    s = again.silver()
+    full = feat.customer_features_from_silver(s["guests"], s["visits"], resorts, s["transactions"])
+    got = again.features.read()
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_replacing_every_key_of_a_bucket_leaves_it_empty(spark):
+    from chairlift.sources.keyed import KeyedTable
+    table = KeyedTable(spark, new_work_dir(spark, "t-empty"), raw_src.RAW_SCHEMAS[raw_src.RESORT_DIMENSIONS],
+                       ["resort_key"], [], buckets=2)
+    rows = spark.createDataFrame([(1, "a", "CO"), (2, "b", "UT"), (3, "c", "NV")],
+                                 raw_src.RAW_SCHEMAS[raw_src.RESORT_DIMENSIONS])
+    table.merge(rows, "load")
+    keys = spark.createDataFrame([(1,), (2,), (3,)], "resort_key long")
+    table.replace_keys(keys, rows.where("resort_key = 2"), "keep-two")
+    assert [r.resort_key for r in table.read().collect()] == [2]
