@@ -9,6 +9,7 @@ ever reach the driver.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,8 @@ from chairlift.functions.columns import percent, round_half_up
 from chairlift.operators.joins import bounded_broadcast
 from chairlift.operators.ordering import sorted_report, stack_rows, union_all, wide_quantiles
 
+log = logging.getLogger(__name__)
+
 KEY = "customer_key"
 LABEL = "renewal_in_subsequent_season"
 CATEGORICAL = "guest_state"
@@ -43,8 +46,11 @@ def numeric_columns(df: DataFrame, exclude=(KEY, LABEL)) -> list[str]:
             if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
 
 
-def null_profile(features: DataFrame, label: str = LABEL) -> DataFrame:
-    """Share of NULLs in every column, in one pass over the table."""
+def null_profile(features: DataFrame, label: str = LABEL, strict: bool = False) -> DataFrame:
+    """Share of NULLs in every column, in one pass over the table.
+
+    In strict mode a label more than 10% NULL raises DataAuditError.
+    """
     cols = features.columns
     wide = features.agg(F.count(F.lit(1)).alias("_n"),
                         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_z{i}") for i, c in enumerate(cols)])
@@ -52,12 +58,20 @@ def null_profile(features: DataFrame, label: str = LABEL) -> DataFrame:
                               "n": F.col("_n")} for i, c in enumerate(cols)])
     null_pct = percent("nulls", "n")
     share = F.try_divide(F.col("nulls").cast("double"), F.col("n").cast("double"))
-    return (rows.select(
+    profile = (rows.select(
         "_pos", "column_name", null_pct.alias("null_pct"),
         F.when(share > F.lit(NULL_WARN_SHARE), F.lit("High")).otherwise(F.lit("OK")).alias("status"),
         ((F.col("column_name") == F.lit(label)) & F.coalesce(null_pct > F.lit(LABEL_NULL_LIMIT_PCT), F.lit(False)))
         .alias("label_fail"))
         .transform(lambda df: sorted_report(df, "_pos")).drop("_pos"))
+    return _gate(profile, "label_fail", strict, f"label {label} is more than 10% NULL")
+
+
+def _gate(report: DataFrame, flag: str, strict: bool, message: str) -> DataFrame:
+    """In strict mode, raise when any report row has the flag set."""
+    if strict and report.where(F.col(flag)).limit(1).count() > 0:
+        raise DataAuditError(message)
+    return report
 
 
 def preview(features: DataFrame, n: int = 100, key: str = KEY) -> DataFrame:
@@ -77,12 +91,17 @@ def frequency_table(df: DataFrame, column: str) -> tuple[DataFrame, int]:
     return counts, total
 
 
-def target_distribution(features: DataFrame, label: str = LABEL) -> DataFrame:
-    """Class counts and shares of the label; flags a class under 2% of rows."""
+def target_distribution(features: DataFrame, label: str = LABEL, strict: bool = False) -> DataFrame:
+    """Class counts and shares of the label; flags a class under 2% of rows.
+
+    In strict mode an imbalanced label raises DataAuditError.
+    """
     counts, total = frequency_table(features, label)
     with_pct = counts.withColumn("pct", percent("count", F.lit(total)))
     smallest = with_pct.agg(F.min("pct")).first()[0]
     imbalanced = smallest is None or smallest < IMBALANCE_MIN_PCT
+    if strict and imbalanced:
+        raise DataAuditError(f"extreme imbalance of {label}: smallest class {smallest}%")
     return sorted_report(with_pct.withColumn("imbalanced", F.lit(bool(imbalanced))), F.asc_nulls_last(label))
 
 
@@ -103,9 +122,13 @@ def category_health(features: DataFrame, column: str = CATEGORICAL) -> DataFrame
     """Frequency of each category value with rare values (under 1%) flagged."""
     counts, total = frequency_table(features, column)
     pct = percent("count", F.lit(total))
-    return sorted_report(
+    report = sorted_report(
         counts.select(column, "count", pct.alias("pct"), (pct < F.lit(RARE_CATEGORY_PCT)).alias("rare")),
         F.desc("count"), F.asc_nulls_last(column))
+    rare = report.where(F.col("rare")).count()
+    if rare:
+        log.warning("%s has %d rare values (under %s%% of rows)", column, rare, RARE_CATEGORY_PCT)
+    return report
 
 
 def top_categories(features: DataFrame, column: str = CATEGORICAL, k: int = 10) -> DataFrame:
@@ -202,11 +225,15 @@ def numeric_feature_stats(features: DataFrame, quartile_table: DataFrame,
     } for i, c in enumerate(columns)])
 
 
-def leakage_check(correlations: DataFrame, limit: float = LEAKAGE_LIMIT) -> DataFrame:
-    """Flag features whose rounded absolute label correlation exceeds the limit."""
+def leakage_check(correlations: DataFrame, limit: float = LEAKAGE_LIMIT, strict: bool = False) -> DataFrame:
+    """Flag features whose rounded absolute label correlation exceeds the limit.
+
+    In strict mode any leaking feature raises DataAuditError.
+    """
     abs_corr = F.abs(F.col("corr_with_target"))
-    return correlations.select("feature", "corr_with_target", abs_corr.alias("abs_corr"),
-                               (abs_corr > F.lit(limit)).alias("leaks"))
+    report = correlations.select("feature", "corr_with_target", abs_corr.alias("abs_corr"),
+                                 (abs_corr > F.lit(limit)).alias("leaks"))
+    return _gate(report, "leaks", strict, "possible label leakage")
 
 
 def key_health(df: DataFrame, table_name: str, key: str) -> DataFrame:

@@ -25,14 +25,14 @@ def preview(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.preview(customer_features(spark, raw_dir))
 
 
-def null_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, raw_dir: str, strict: bool = False) -> DataFrame:
     """Share of NULLs per feature column; flags above 5% and a label above 10%."""
-    return quality.null_profile(customer_features(spark, raw_dir))
+    return quality.null_profile(customer_features(spark, raw_dir), strict=strict)
 
 
-def target_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+def target_distribution(spark: SparkSession, raw_dir: str, strict: bool = False) -> DataFrame:
     """Class counts and shares of the renewal label, NULL its own class."""
-    return quality.target_distribution(materialised_features(spark, raw_dir))
+    return quality.target_distribution(materialised_features(spark, raw_dir), strict=strict)
 
 
 def join_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -72,9 +72,9 @@ def numeric_feature_stats_approx(spark: SparkSession, raw_dir: str) -> DataFrame
     return quality.numeric_feature_stats(features, quality.quartiles_approx(features))
 
 
-def leakage_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+def leakage_check(spark: SparkSession, raw_dir: str, strict: bool = False) -> DataFrame:
     """Numeric features whose absolute label correlation exceeds 0.9."""
-    return quality.leakage_check(quality.label_correlations(customer_features(spark, raw_dir)))
+    return quality.leakage_check(quality.label_correlations(customer_features(spark, raw_dir)), strict=strict)
 
 
 def data_audit(spark: SparkSession, raw_dir: str, strict: bool = False) -> DataFrame:
