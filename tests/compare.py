@@ -34,11 +34,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__) if x is None else "", x if x is not None else 0)
-                 for x in row)
-
-
 def normalised(rows) -> list[tuple]:
     out = [tuple(list(v) if isinstance(v, (list, tuple)) else _norm(v) for v in row) for row in rows]
     return sorted(out, key=lambda r: tuple((v is None, repr(v)) for v in r))
