@@ -136,7 +136,7 @@ def mix_by_weight(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """`docs` mixed by weight: each row as often as its words are taken, to the nearest whole number."""
     times = (mix_by_weight(docs, seed=seed).groupBy(F.col("doc_id").alias("_taken_id"))
-             .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_times")).where("_times > 0"))
+             .agg(F.max(F.round(F.try_divide("taken", "size"))).cast("int").alias("_times")).where("_times > 0"))
     return (docs.join(times, docs["doc_id"].eqNullSafe(times["_taken_id"]))
             .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns))
 
