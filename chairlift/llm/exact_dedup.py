@@ -1,8 +1,8 @@
 """Exact duplicates by sorting the texts themselves.
 
-Spark samples splitters, range-partitions the rows by their text and sorts each
-range on disk if need be. Equal texts are then neighbours, and each group of
-neighbours keeps the row with the largest (or smallest) identifier. A text that
+Spark samples splitters, range-partitions the rows by how their texts start and
+sorts each range by whole texts, on disk if need be. Equal texts are then
+neighbours, and each group of neighbours keeps the row with the largest (or smallest) identifier. A text that
 holds more than a thousandth of all rows is first dealt into pieces by
 identifier, so its copies spread over many ranges; the pieces' winners, a few
 rows for each such text, are compared once more.
@@ -36,8 +36,10 @@ def mark_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", keep:
     common = common.select("print", (F.col("n") > 1).alias("common"))
     rows = rows.join(F.broadcast(common), "print", "left").withColumn(
         "piece", F.when(F.col("common"), F.pmod(F.xxhash64("id"), F.lit(PIECES)) + 1).otherwise(0))
-    same = Window.partitionBy("text", "piece")
-    rows = (rows.repartitionByRange("text", "piece")
+    # Splitters hold the start of a text and its hash: the driver never sees whole texts.
+    rows = rows.withColumn("head", F.substring("text", 1, 32))
+    same = Window.partitionBy("head", "print", "piece", "text")
+    rows = (rows.repartitionByRange("head", "print", "piece")
             .withColumn("rank", F.row_number().over(same.orderBy(order("id"))))
             .withColumn("keep_id", F.first("id").over(same.orderBy(order("id"))))
             .withColumn("group_size", F.count("*").over(same)))
