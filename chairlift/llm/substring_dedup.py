@@ -4,8 +4,10 @@ A window is a number of consecutive words. Comparing every window of a corpus
 would shuffle a row per word, so candidates are found by anchors first: in each
 window the eight-word run with the smallest hash. Equal windows have equal
 anchors, and only about one run in fifteen is an anchor. Windows whose anchor
-occurs once cannot repeat; the hashes of all others are counted over the whole
-corpus. Texts that are copies of each other are compared through one of them.
+occurs once cannot repeat. The other anchors go to every task as a Bloom filter of
+a fixed size, and the windows that pass it are counted over the whole corpus by
+their hashes. A full filter lets more windows pass, but changes no result. Texts
+that are copies of each other are compared through one of them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from chairlift.llm.text import cut, hashed_words, mix, prefix_prints, runs_of_wo
 
 WINDOW = 35
 ANCHOR = 8
+FILTER = 1 << 22  # 64-bit words
 
 
 def sliding(best: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -72,25 +75,35 @@ def _outline(window: int):
     return run
 
 
-def _candidates(window: int):
-    """key, text, anchors that occur elsewhere -> hash and place of each window that has one of them."""
+def _bits(anchors: np.ndarray) -> np.ndarray:
+    """An anchor's two bits in its word of the filter."""
+    one = np.uint64(1)
+    return one << (anchors >> np.uint64(40) & np.uint64(63)) | one << (anchors >> np.uint64(50) & np.uint64(63))
+
+
+def anchor_filter(anchors: DataFrame) -> np.ndarray:
+    """Bloom filter of the column ``anchor``; its words are put together before they reach the driver."""
+    bit = lambda shift: f"shiftleft(1L, cast(shiftrightunsigned(anchor, {shift}) & 63 as int))"
+    words = anchors.groupBy(F.pmod("anchor", F.lit(FILTER)).alias("at")).agg(F.expr(f"bit_or({bit(40)} | {bit(50)})").alias("bits")).toArrow()
+    out = np.zeros(FILTER, np.uint64)
+    out[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return out
+
+
+def _candidates(window: int, shared):
+    """key, text -> hash and place of each window whose anchor passes the filter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
         for batch in batches:
-            keys, known = batch["key"].to_numpy(), batch["anchors"]
             for first, last, data, ends in text_blocks(batch["text"]):
                 hashes, _, offsets = hashed_words(data, ends)
                 _, lowest = lowest_runs(hashes, offsets, window)
-                all_windows = runs_of_words(hashes, window)
-                out = []
-                for i in range(first, last):
-                    begin, end = offsets[i - first], offsets[i - first + 1] - window + 1
-                    if end > begin:
-                        shared = np.sort(known[i].values.to_numpy().view(np.uint64))
-                        own = lowest[begin:end]
-                        places = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, own), len(shared) - 1)] == own)
-                        out.append((np.full(len(places), keys[i]), all_windows[begin:end][places].view(np.int64), places))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["key", "hash", "place"])
+                bits = _bits(lowest)
+                places = np.flatnonzero((words[lowest % np.uint64(FILTER)] & bits == bits) & (lowest > 0))
+                text = np.searchsorted(offsets, places, "right") - 1
+                yield pa.RecordBatch.from_arrays([
+                    batch["key"].slice(first, last - first).take(pa.array(text)), pa.array(runs_of_words(hashes, window)[places].view(np.int64)),
+                    pa.array(places - offsets[text], pa.int32())], names=["key", "hash", "place"])
     return run
 
 
@@ -135,14 +148,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
     same = ["print1", "print2", "n_words"]
     copies = outline.groupBy(*same).agg(F.min("key").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     outline = outline.join(copies, same, "left").withColumn("whole", F.col("copies").isNotNull())
-    # Of copies, one row speaks for all; repeated rows share a key, hence distinct.
-    found = outline.where("not whole or key = first").select("key", "anchors").dropDuplicates(["key"])
-    found = found.select("key", F.explode("anchors").alias("anchor"))
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = found.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    once = docs.join(shared, "key").select("key", "text", "anchors")
-    windows = once.mapInArrow(_candidates(window), "key long, hash long, place long")
-    windows = windows.withColumn("place", F.col("place").cast("int")).distinct()
+    # Of copies, one row speaks for all.
+    found = outline.where("not whole or key = first").select(F.explode("anchors").alias("anchor"))
+    found = anchor_filter(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    windows = docs.select("key", "text").mapInArrow(
+        _candidates(window, docs.sparkSession.sparkContext.broadcast(found)), "key long, hash long, place int")
     repeated = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     places = windows.join(repeated, "hash").groupBy("key").agg(F.collect_list("place").alias("places"))
     whole = outline.where("whole").select("key", "whole").distinct()
