@@ -113,13 +113,14 @@ def ranking_metrics(groups: DataFrame, threshold: float | None = None) -> DataFr
     All of it is one aggregate over the per-score rows.
     """
     cum = cumulative_groups(groups)
-    c, r = F.col("churners"), F.col("renewers")
+    # Products of counts outgrow a long at a few billion rows.
+    c, r = F.col("churners").cast("decimal(19,0)"), F.col("renewers").cast("decimal(19,0)")
     aggs = [
-        F.sum(c).alias("C"), F.sum(r).alias("R"),
+        F.sum("churners").alias("C"), F.sum("renewers").alias("R"),
         # renewers scoring strictly above each churner, and the reverse
-        F.sum(c * (F.col("fp") - r)).alias("renewers_above_churners"),
-        F.sum(r * (F.col("tp") - c)).alias("churners_above_renewers"),
-        F.sum(c * r).alias("tied_pairs"),
+        F.sum(c * (F.col("fp") - r)).cast("double").alias("renewers_above_churners"),
+        F.sum(r * (F.col("tp") - c)).cast("double").alias("churners_above_renewers"),
+        F.sum(c * r).cast("double").alias("tied_pairs"),
         F.sum(c.cast("double") * F.col("tp").cast("double")
               / (F.col("tp") + F.col("fp")).cast("double")).alias("ap_sum"),
     ]

@@ -11,24 +11,15 @@ decides how the work is split.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per value range: each range's running total is one window task.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
 SKETCH_ACCURACY = 10_000
 
 
-def bucket_count(df: DataFrame, rows_per_bucket: int | None = None) -> int:
-    """Value ranges needed so that no range holds more than about rows_per_bucket rows."""
-    per = rows_per_bucket or ROWS_PER_BUCKET
-    n = df.count()
-    return max(1, min(MAX_BUCKETS, -(-n // per)))
-
-
 def _range_offsets(totals: list, groups: list[str], weight_cols: list[str]) -> list[tuple]:
     """Exclusive prefix sums of the range totals, per group, in range order."""
     out, running = [], {}
@@ -50,40 +41,34 @@ def running_totals(df: DataFrame, value_col: str, weight_cols: list[str],
     should be pre-aggregated; otherwise their relative order is arbitrary.
     The number of groups must be small (a few thousand at most): range
     bounds and range totals, one row per group and range, pass through the
-    driver. `buckets` (value ranges per group) defaults to one per million
-    rows of df; with a single range the whole group is one window task.
+    driver. `buckets` (value ranges per group) defaults to the session's number
+    of shuffle partitions, at least two.
     """
     groups = list(partition_cols)
     key = -F.col(value_col) if descending else F.col(value_col)
     data = df.withColumn("_k", key.cast("double"))
 
-    buckets = buckets if buckets is not None else bucket_count(df)
-    if buckets <= 1:
-        bucketed = data.withColumn("_b", F.lit(0))
-    else:
-        fractions = [i / buckets for i in range(1, buckets)]
-        sketch = F.percentile_approx("_k", fractions, SKETCH_ACCURACY).alias("_bounds")
-        if groups:
-            bounds = data.groupBy(*groups).agg(sketch)
-            bucketed = data.join(F.broadcast(bounds), groups)
-        else:
-            cuts = data.agg(sketch).first()[0] or []
-            bucketed = data.withColumn("_bounds", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
-        bucketed = (bucketed.withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_k"))))
-                    .drop("_bounds"))
+    buckets = max(2, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = data.groupBy(*groups).agg(F.percentile_approx("_k", fractions, SKETCH_ACCURACY).alias("_bounds"))
+    # Every step-th bound finds the stretch of bounds to look through.
+    step = math.isqrt(buckets - 1) + 1
+    bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda b, i: (i + 1) % step == 0))
+    bucketed = data.join(F.broadcast(bounds), groups) if groups else data.crossJoin(F.broadcast(bounds))
+    skipped = F.size(F.filter("_coarse", lambda b: b < F.col("_k"))) * step
+    bucketed = (bucketed.withColumn("_skipped", skipped)
+                .withColumn("_b", F.col("_skipped") + F.size(F.filter(
+                    F.slice("_bounds", F.col("_skipped") + 1, step), lambda b: b < F.col("_k"))))
+                .drop("_bounds", "_coarse", "_skipped"))
 
     within = (Window.partitionBy(*groups, "_b").orderBy("_k", *tiebreak_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if buckets <= 1:
-        out = bucketed
-        offset = {w: F.lit(0) for w in weight_cols}
-    else:
-        totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weight_cols]).collect()
-        offsets_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
-                                    if f.name in groups] + ["_b int"] + [f"_o_{w} long" for w in weight_cols])
-        offsets = df.sparkSession.createDataFrame(_range_offsets(totals, groups, weight_cols), offsets_schema)
-        out = bucketed.join(F.broadcast(offsets), groups + ["_b"])
-        offset = {w: F.col(f"_o_{w}") for w in weight_cols}
+    totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weight_cols]).collect()
+    offsets_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+                                if f.name in groups] + ["_b int"] + [f"_o_{w} long" for w in weight_cols])
+    offsets = df.sparkSession.createDataFrame(_range_offsets(totals, groups, weight_cols), offsets_schema)
+    out = bucketed.join(F.broadcast(offsets), groups + ["_b"])
+    offset = {w: F.col(f"_o_{w}") for w in weight_cols}
     for w in weight_cols:
         out = out.withColumn(f"{prefix}{w}", offset[w] + F.sum(w).over(within))
     return out.drop("_k", "_b", *[f"_o_{w}" for w in weight_cols])

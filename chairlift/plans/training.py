@@ -13,7 +13,6 @@ import hashlib
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ class Deployment:
     def for_data(cls, spark: SparkSession, raw_dir: str) -> "Deployment":
         tag = hashlib.sha1(raw_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
         dep = cls(spark, f"{shared_root(spark)}/chairlift/deployments/{tag}")
-        if not path_exists(spark, dep.registry.path):
+        if not path_exists(spark, dep.registry.path) or dep.registry.read().isEmpty():
             dep.registry.import_rows(raw_src.read_raw_dir(spark, raw_dir, raw_src.ML_MODELS))
         return dep
 
@@ -80,7 +79,7 @@ def prepare_split(features: DataFrame, seed: int = model.SEED) -> PreparedSplit:
 
 def train_and_register(spark: SparkSession, features: DataFrame, deployment: Deployment,
                        model_name: str = MODEL_NAME, n_trials: int = model.N_TRIALS,
-                       space: dict | None = None, parallelism: int = 8,
+                       space: dict | None = None,
                        trained_at: dt.datetime | None = None, seed: int = model.SEED) -> DataFrame:
     """Split, tune, threshold, measure, store and register one model.
 
@@ -90,7 +89,7 @@ def train_and_register(spark: SparkSession, features: DataFrame, deployment: Dep
     """
     data = prepare_split(features, seed)
     trials = model.tune(data.train, data.holdout, data.preparation, data.churn_weight,
-                        n_trials=n_trials, seed=seed, parallelism=parallelism, space=space)
+                        n_trials=n_trials, seed=seed, space=space)
     best = model.best_trial(trials)
     scored = scoring.churn_scores(best.model, data.holdout)
     bundle = model.metric_bundle(scored, best.threshold)
@@ -99,7 +98,7 @@ def train_and_register(spark: SparkSession, features: DataFrame, deployment: Dep
     if deployment.registry.contains(model_id):
         raise registry.DuplicateModelIdError(f"model_id {model_id} is already registered")
     path = deployment.model_path(model_id)
-    best.model.write().save(path)
+    best.model.save(path, spark)
     entry = model.registry_entry(model_name, trained_at, best.threshold, bundle, best.params, path, model_id)
     deployment.registry.append(entry)
     log.info("registered %s with holdout F2 %.4f at threshold %.4f", model_id, bundle["f2_score"], best.threshold)
@@ -107,18 +106,18 @@ def train_and_register(spark: SparkSession, features: DataFrame, deployment: Dep
 
 
 def train_churn_model(spark: SparkSession, raw_dir: str, n_trials: int = model.N_TRIALS,
-                      space: dict | None = None, parallelism: int = 8) -> DataFrame:
+                      space: dict | None = None) -> DataFrame:
     """Train, threshold and register a churn model on the feature table."""
     return train_and_register(spark, customer_features(spark, raw_dir), Deployment.for_data(spark, raw_dir),
-                              n_trials=n_trials, space=space, parallelism=parallelism)
+                              n_trials=n_trials, space=space)
 
 
 def tune_model(spark: SparkSession, raw_dir: str, n_trials: int = model.N_TRIALS,
-               space: dict | None = None, parallelism: int = 8) -> DataFrame:
+               space: dict | None = None) -> DataFrame:
     """Every candidate of the seeded search with its holdout threshold and F2."""
     data = prepare_split(customer_features(spark, raw_dir))
     trials = model.tune(data.train, data.holdout, data.preparation, data.churn_weight,
-                        n_trials=n_trials, space=space, parallelism=parallelism)
+                        n_trials=n_trials, space=space)
     return model.trials_frame(spark, trials)
 
 
@@ -129,11 +128,10 @@ def fit_classifier(spark: SparkSession, raw_dir: str, params: model.TreeParams |
     """
     data = prepare_split(customer_features(spark, raw_dir))
     params = params or model.draw_candidates(1)[0]
-    fitted = model.fit_classifier(data.train, data.preparation, params, data.churn_weight)
-    scored = scoring.churn_scores(fitted, data.holdout)
-    threshold, f2 = model.threshold_and_f2(scored)
-    auc = metrics.roc_auc(scored).first()["roc_auc"]
-    n_trees = len(fitted.stages[-1].trees)
+    fitted = model.fit_candidates(data.train, data.preparation, [params], data.churn_weight)[0]
+    threshold, f2 = model.best_thresholds([fitted], data.holdout)[0]
+    auc = metrics.roc_auc(scoring.churn_scores(fitted, data.holdout)).first()["roc_auc"]
+    n_trees = len(fitted.trees.roots)
     return spark.createDataFrame(
         [(params.max_iter, params.step_size, params.max_depth, params.min_instances,
           params.subsampling_rate, params.feature_fraction, n_trees, data.churn_weight, threshold, f2, auc)],
@@ -142,9 +140,9 @@ def fit_classifier(spark: SparkSession, raw_dir: str, params: model.TreeParams |
 
 
 def newest_model(deployment: Deployment):
-    """The newest registry entry and its loaded pipeline."""
+    """The newest registry entry and its loaded model."""
     entry = registry.newest_entry(deployment.registry.read())
-    return entry, PipelineModel.load(entry["model_path"])
+    return entry, model.ChurnModel.load(entry["model_path"], deployment.spark)
 
 
 def ensure_model(spark: SparkSession, raw_dir: str, deployment: Deployment, **train_args) -> None:
@@ -190,7 +188,7 @@ def score_customers(spark: SparkSession, raw_dir: str, **train_args) -> DataFram
 
 
 def refresh_train_score(spark: SparkSession, raw_dir: str, n_trials: int = model.N_TRIALS,
-                        space: dict | None = None, parallelism: int = 8) -> DataFrame:
+                        space: dict | None = None) -> DataFrame:
     """Rebuild the warehouse, train and register one model, then score everyone.
 
     Each step starts only after the previous one succeeded; the stored gold
@@ -198,19 +196,19 @@ def refresh_train_score(spark: SparkSession, raw_dir: str, n_trials: int = model
     """
     deployment = Deployment.for_data(spark, raw_dir)
     features = warehouse_refresh(spark, raw_dir)
-    train_and_register(spark, features, deployment, n_trials=n_trials, space=space, parallelism=parallelism)
+    train_and_register(spark, features, deployment, n_trials=n_trials, space=space)
     return score_and_replace(deployment, features)
 
 
 def stratified_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Seeded 80/20 split of labelled feature rows that keeps class shares."""
-    split = prep.stratified_split(customer_features(spark, raw_dir))
+    split = prep.stratified_split(materialised_features(spark, raw_dir))
     return split.select(KEY, prep.class_label(LABEL).alias("label"), "split")
 
 
 def class_weights(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Renewers / churners in the training split: the churn class weight."""
-    return prep.class_weights(prep.stratified_split(customer_features(spark, raw_dir)))
+    return prep.class_weights(prep.stratified_split(materialised_features(spark, raw_dir)))
 
 
 def materialised_features(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chairlift.operators import model, prep, registry, scoring
+from chairlift.operators import boosting, metrics, model, prep, registry, scoring
 from chairlift.plans import reference_sql, training
 from chairlift.plans.warehouse import customer_features
 from chairlift.session import new_work_dir
@@ -104,3 +105,31 @@ def test_candidates_stay_in_the_default_ranges():
         assert 200 <= c.max_iter <= 800 and 0.01 <= c.step_size <= 0.2 and 3 <= c.max_depth <= 10
         assert 20 <= c.min_instances <= 200 and 0.6 <= c.subsampling_rate <= 1.0
         assert 0.6 <= c.feature_fraction <= 1.0
+
+
+def test_every_category_is_encoded(spark):
+    df = spark.range(10_500).select(F.col("id").alias("customer_key"), F.lit(1.0).alias("x"),
+                                    F.concat(F.lit("s"), F.col("id")).alias("guest_state"))
+    out = prep.one_hot(df, prep.fit_preparation(df, numeric=["x"]))
+    row = out.agg(F.countDistinct("state_index"), F.min("n_categories"), F.max("n_categories")).first()
+    assert tuple(row) == (10_500, 10_500, 10_500)
+
+
+def test_threshold_and_f2_follow_from_the_holdout_scores(spark, small_dir):
+    data = training.prepare_split(customer_features(spark, small_dir))
+    for t in model.tune(data.train, data.holdout, data.preparation, data.churn_weight, n_trials=2, space=TINY_SPACE):
+        curve = metrics.pr_curve(scoring.churn_scores(t.model, data.holdout)).toPandas()
+        assert abs(curve.f2.max() - t.f2) < 1e-9
+        assert abs(curve.threshold[curve.f2 > curve.f2.max() - 1e-12].min() - t.threshold) < 1e-12
+    again = model.fit_candidates(data.train, data.preparation, [t.params], data.churn_weight)[0]
+    assert again.trees.to_bytes() == t.model.trees.to_bytes()
+
+
+def test_trees_learn_an_interaction():
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(3000, 5))
+    label = ((rows[:, 0] > 0) ^ (rows[:, 1] > 0)).astype(float)
+    trees = boosting.fit_trees(boosting.Binned.of(rows[:2000]), label[:2000], np.ones(2000), max_iter=60, step_size=0.2, max_depth=4,
+                               min_instances=20, subsampling_rate=0.8, feature_fraction=1.0, seed=1)
+    assert ((trees.margins(rows[2000:]) > 0) == label[2000:]).mean() > 0.95
+    assert (boosting.Trees.from_bytes(trees.to_bytes()).margins(rows) == trees.margins(rows)).all()
