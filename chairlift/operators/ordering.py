@@ -50,11 +50,15 @@ def running_totals(df: DataFrame, value_col: str, weight_cols: list[str],
 
     buckets = max(2, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = data.groupBy(*groups).agg(F.percentile_approx("_k", fractions, SKETCH_ACCURACY).alias("_bounds"))
+    sketch = F.percentile_approx("_k", fractions, SKETCH_ACCURACY).alias("_bounds")
     # Every step-th bound finds the stretch of bounds to look through.
     step = math.isqrt(buckets - 1) + 1
-    bounds = bounds.withColumn("_coarse", F.filter("_bounds", lambda b, i: (i + 1) % step == 0))
-    bucketed = data.join(F.broadcast(bounds), groups) if groups else data.crossJoin(F.broadcast(bounds))
+    if groups:
+        bucketed = data.join(F.broadcast(data.groupBy(*groups).agg(sketch)), groups)
+    else:
+        cuts = data.agg(sketch).first()[0] or []
+        bucketed = data.withColumn("_bounds", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
+    bucketed = bucketed.withColumn("_coarse", F.filter("_bounds", lambda b, i: (i + 1) % step == 0))
     skipped = F.size(F.filter("_coarse", lambda b: b < F.col("_k"))) * step
     bucketed = (bucketed.withColumn("_skipped", skipped)
                 .withColumn("_b", F.col("_skipped") + F.size(F.filter(

@@ -21,12 +21,6 @@ def features(spark, small_dir):
     return warehouse.customer_features(spark, small_dir)
 
 
-@pytest.fixture
-def small_ranges(monkeypatch):
-    # Force several value ranges, as a large table would have.
-    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 20)
-
-
 def _jobs(features):
     scored = features.where(F.col("renewal_in_subsequent_season").isNotNull()).select(
         "renewal_in_subsequent_season", (F.col("age") / 100).alias("churn_score"))
@@ -40,20 +34,19 @@ def _jobs(features):
 
 
 @pytest.mark.parametrize("name", ["customer_features", "pr_curve", "split", "quantiles"])
-def test_row_level_plans_stay_distributed(features, small_ranges, name):
+def test_row_level_plans_stay_distributed(features, name):
     plan = executed_plan(_jobs(features)[name]())
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert not UNPARTITIONED_WINDOW.search(plan), plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_results_do_not_depend_on_the_number_of_ranges(features, monkeypatch):
+def test_results_do_not_depend_on_the_number_of_ranges(spark, features):
     scored = features.where(F.col("renewal_in_subsequent_season").isNotNull()).select(
         "renewal_in_subsequent_season", stand_in_churn_score("age").alias("churn_score"))
-    one = sorted(map(tuple, metrics.pr_curve(scored).collect()))
-    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 7)
-    many = sorted(map(tuple, metrics.pr_curve(scored).collect()))
-    assert one == many
+    groups = metrics.score_groups(scored)
+    totals = [sorted(map(tuple, ordering.running_totals(groups, "threshold", ["churners"], buckets=n).collect())) for n in (2, 7, 50)]
+    assert totals[0] == totals[1] == totals[2]
 
 
 def test_feature_plan_filters_and_prunes_at_the_scan(features):
