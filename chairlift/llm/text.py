@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairlift.session import shared_root
+from chairlift.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -44,9 +44,10 @@ def lower_ascii(text: Column) -> Column:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """The same rows, kept in the shared checkpoint folder instead of being computed again."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, written as a table in the shared folder instead of being computed again."""
+    folder = new_work_dir(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def fan_out(df: DataFrame, *keys: str) -> DataFrame:
