@@ -18,8 +18,8 @@ LANDING_PERIOD = "year"
 
 
 def _period_of(period: str):
-    """Start of a row's landing period, as text that is safe in a folder name."""
-    return F.date_format(F.date_trunc(period, "loaded_at"), "yyyyMMdd'T'HHmmss")
+    """Start of a row's landing period, as text that is safe in a folder name; rows without a time form one of their own."""
+    return F.coalesce(F.date_format(F.date_trunc(period, "loaded_at"), "yyyyMMdd'T'HHmmss"), F.lit("undated"))
 
 
 def landing_periods(*tables: DataFrame, period: str = LANDING_PERIOD) -> list[str]:
@@ -34,28 +34,33 @@ def in_period(raw: DataFrame, start: str, period: str = LANDING_PERIOD) -> DataF
     return raw.where(_period_of(period) == F.lit(start))
 
 
-def _upsert(spark: SparkSession, raw_dir: str, table: str, make, silver, period: str) -> DataFrame:
+def _upsert(spark: SparkSession, raw_dir: str, table: str, make, silver, period: str,
+            root: str | None) -> DataFrame:
+    """Merge every landing period into the table kept in `root`; periods it holds already are skipped."""
     raw = raw_src.read_raw_dir(spark, raw_dir, table)
-    keyed = make(spark, new_work_dir(spark, f"upsert-{table}"))
+    keyed = make(spark, root or new_work_dir(spark, f"upsert-{table}"))
     for start in landing_periods(raw, period=period):
         keyed.merge(in_period(raw, start, period), batch_id=f"{table}-{start}")
     return silver(keyed.read())
 
 
-def upsert_silver_guests(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD) -> DataFrame:
+def upsert_silver_guests(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD,
+                          root: str | None = None) -> DataFrame:
     """Silver guests after merging every delivery: the latest version of each customer."""
-    return _upsert(spark, raw_dir, raw_src.GUEST_DEMOGRAPHICS, upsert.guest_table, upsert.silver_guests, period)
+    return _upsert(spark, raw_dir, raw_src.GUEST_DEMOGRAPHICS, upsert.guest_table, upsert.silver_guests, period, root)
 
 
-def upsert_silver_visits(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD) -> DataFrame:
+def upsert_silver_visits(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD,
+                          root: str | None = None) -> DataFrame:
     """Silver visits after merging every delivery: the latest version of each visit."""
-    return _upsert(spark, raw_dir, raw_src.GUEST_VISITATION, upsert.visit_table, upsert.silver_visits, period)
+    return _upsert(spark, raw_dir, raw_src.GUEST_VISITATION, upsert.visit_table, upsert.silver_visits, period, root)
 
 
-def upsert_silver_transactions(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD) -> DataFrame:
+def upsert_silver_transactions(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD,
+                                root: str | None = None) -> DataFrame:
     """Silver purchases after merging every delivery: the latest version of each purchase."""
     return _upsert(spark, raw_dir, raw_src.GUEST_TRANSACTIONS, upsert.transaction_table,
-                   upsert.silver_transactions, period)
+                   upsert.silver_transactions, period, root)
 
 
 def incremental_customer_features(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD,

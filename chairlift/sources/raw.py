@@ -17,6 +17,7 @@ RESORT_DIMENSIONS = "resort_dimensions"
 GUEST_DEMOGRAPHICS = "guest_demographics"
 GUEST_VISITATION = "guest_visitation"
 GUEST_TRANSACTIONS = "guest_transactions"
+SEASON_RENEWALS = "season_renewals"
 ML_MODELS = "ml_models"
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
@@ -48,6 +49,13 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("purchase_product", T.StringType()),
         T.StructField("loaded_at", T.TimestampNTZType()),
     ]),
+    SEASON_RENEWALS: T.StructType([
+        T.StructField("customer_key", T.LongType()),
+        T.StructField("season", T.IntegerType()),
+        T.StructField("renewed", T.BooleanType()),
+        T.StructField("outcome_at", T.TimestampNTZType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+    ]),
     ML_MODELS: T.StructType([
         T.StructField("model_id", T.StringType()),
         T.StructField("model_name", T.StringType()),

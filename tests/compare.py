@@ -8,7 +8,7 @@ import math
 import duckdb
 
 RAW_TABLES = ("resort_dimensions", "guest_demographics", "guest_visitation",
-              "guest_transactions", "ml_models")
+              "guest_transactions", "season_renewals", "ml_models")
 
 
 def duckdb_rows(raw_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
