@@ -22,7 +22,7 @@ from chairlift.operators import features as feat
 from chairlift.operators import staging
 from chairlift.operators.ordering import union_all
 from chairlift.sources import raw as raw_src
-from chairlift.sources.keyed import KeyedTable
+from chairlift.sources.keyed import DerivedTable, KeyedTable
 from chairlift.sources.tables import child_names, new_version_id, path_exists
 
 # Which delivery of a key wins: latest landing time, then these columns.
@@ -30,24 +30,20 @@ GUEST_ORDER = ["loaded_at", "age", "renewal_in_subsequent_season", "state"]
 VISIT_ORDER = ["loaded_at", "visit_start_date", "visit_end_date", "resort_key", "customer_key"]
 TRANSACTION_ORDER = ["loaded_at", "purchase_date", "visit_key", "customer_key", "purchase_product"]
 
-# Key-hash buckets per table: a merge rewrites the buckets its batch touches.
-# Size it so one bucket is about a gigabyte for large tables.
-DEFAULT_BUCKETS = 32
 
-
-def guest_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def guest_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, raw_src.RAW_SCHEMAS[raw_src.GUEST_DEMOGRAPHICS],
-                      ["customer_key"], GUEST_ORDER, buckets)
+                      ["customer_key"], GUEST_ORDER)
 
 
-def visit_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def visit_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, raw_src.RAW_SCHEMAS[raw_src.GUEST_VISITATION],
-                      ["visit_key"], VISIT_ORDER, buckets)
+                      ["visit_key"], VISIT_ORDER)
 
 
-def transaction_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def transaction_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, raw_src.RAW_SCHEMAS[raw_src.GUEST_TRANSACTIONS],
-                      ["purchase_key"], TRANSACTION_ORDER, buckets)
+                      ["purchase_key"], TRANSACTION_ORDER)
 
 
 def silver_guests(latest_raw: DataFrame) -> DataFrame:
@@ -86,21 +82,18 @@ class Batch:
 class IncrementalFeatures:
     """Silver upserts plus a gold feature table kept current batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, resorts: DataFrame, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, resorts: DataFrame):
         self.spark = spark
         self.resorts = resorts
-        self.guests = guest_table(spark, f"{root}/silver_guests", buckets)
-        self.visits = visit_table(spark, f"{root}/silver_visits", buckets)
-        self.transactions = transaction_table(spark, f"{root}/silver_transactions", buckets)
-        self.features = KeyedTable(spark, f"{root}/gold_features", feature_schema(spark, resorts),
-                                   ["customer_key"], [], buckets)
+        self.guests = guest_table(spark, f"{root}/silver_guests")
+        self.visits = visit_table(spark, f"{root}/silver_visits")
+        self.transactions = transaction_table(spark, f"{root}/silver_transactions")
+        self.features = DerivedTable(spark, f"{root}/gold_features", feature_schema(spark, resorts), ["customer_key"])
         self.affected_root = f"{root}/affected"
 
     def _previous_customers(self, table: KeyedTable, rows: DataFrame, key: str) -> DataFrame:
-        """Customers currently on file for the keys a batch re-delivers."""
-        keys = rows.select(key).distinct()
-        buckets = {r[0] for r in keys.select(F.pmod(F.xxhash64(key), F.lit(table.buckets))).distinct().collect()}
-        return table.read_buckets({int(b) for b in buckets}).join(keys, key, "left_semi").select("customer_key")
+        """Customers ever on file for the keys a batch re-delivers."""
+        return table.rows().join(rows.select(key).distinct(), key, "left_semi").select("customer_key")
 
     def affected_customers(self, batch: Batch) -> DataFrame:
         """Customers whose feature row a batch can change; written before any merge.
@@ -136,13 +129,9 @@ class IncrementalFeatures:
         self.visits.merge(batch.visits, batch.batch_id)
         self.transactions.merge(batch.transactions, batch.batch_id)
 
-        def only_affected(df: DataFrame) -> DataFrame:
-            return df.join(affected, "customer_key", "left_semi")
-
         rows = feat.customer_features_from_silver(
-            only_affected(silver_guests(self.guests.read())),
-            only_affected(silver_visits(self.visits.read())), self.resorts,
-            only_affected(silver_transactions(self.transactions.read())))
+            silver_guests(self.guests.read_for(affected)), silver_visits(self.visits.read_for(affected)), self.resorts,
+            silver_transactions(self.transactions.read_for(affected)))
         self.features.replace_keys(affected, rows, batch.batch_id)
         return True
 

@@ -1,17 +1,15 @@
-"""A Parquet table with one row per key, merged batch by batch.
+"""Parquet tables with one current row per key, to which batches are appended.
 
-Rows are spread over a fixed number of buckets by a hash of the key. A merge
-reads only the buckets its batch touches, keeps the winning row per key, and
-writes those buckets as new immutable versions; one append to the manifest
-then commits every bucket of the batch together with the batch id. Readers
-take the newest committed version of each bucket, so they never see a half
-applied batch, and a batch id already in the manifest is skipped, so a
-restarted job resumes after the last committed batch.
+Each batch is written as a folder of its own and committed by one row in the
+manifest, so a batch costs what it holds, whatever the size of the table. Readers
+take the committed folders and keep the winning row per key. A batch id that is
+in the manifest is skipped, so a restarted job resumes after the last committed
+batch. `compact` folds all folders into one from time to time.
 
 Which row wins is decided by an ordering the caller supplies (for example
 landing time, then content); because "keep the greatest" is associative and
-commutative, the final table does not depend on batch order or batch size,
-and applying the same rows twice changes nothing.
+commutative, the table does not depend on batch order or batch size, and
+applying the same rows twice changes nothing.
 """
 
 from __future__ import annotations
@@ -19,83 +17,53 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chairlift.sources.tables import child_names, new_version_id, read_if_exists
+from chairlift.sources.tables import new_version_id, read_if_exists
 
 MANIFEST_SCHEMA = T.StructType([
-    T.StructField("bucket", T.IntegerType(), False),
     T.StructField("version", T.StringType(), False),
-    T.StructField("has_rows", T.BooleanType(), False),
-    T.StructField("batch_id", T.StringType(), False),
+    T.StructField("batch_id", T.StringType(), True),  # NULL for a compaction, which replaces all earlier versions
     T.StructField("committed_at", T.TimestampNTZType(), False),
 ])
 
-# Bucket id recorded for a batch that touched no bucket (an empty batch).
-NO_BUCKET = -1
-
 
 @dataclass
 class KeyedTable:
-    """Latest row per key, stored in key-hash buckets with versioned merges."""
+    """Latest row per key over all appended batches."""
     spark: SparkSession
     root: str
     schema: T.StructType
     key: list[str]
     order: list[str]
-    buckets: int = 64
 
     def __post_init__(self) -> None:
         self._entries: list | None = None
 
-    def _manifest_path(self) -> str:
-        return f"{self.root}/_manifest"
-
-    def _data_path(self, version: str) -> str:
-        return f"{self.root}/data/v-{version}"
-
-    def manifest(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self._manifest_path(), MANIFEST_SCHEMA)
-
     def entries(self) -> list:
-        """Manifest rows, read once per table object and kept current by its commits.
+        """Manifest rows (version, batch id) in order of commit.
 
-        The manifest is small metadata (one row per bucket a batch touched);
-        this object is its only writer while it merges.
+        One small row per batch, read once per table object and kept current by
+        its commits; this object is the table's only writer while it merges.
         """
         if self._entries is None:
-            manifest = self.manifest()
-            self._entries = [] if manifest is None else [tuple(r) for r in manifest.collect()]
+            manifest = read_if_exists(self.spark, f"{self.root}/_manifest", MANIFEST_SCHEMA)
+            self._entries = [] if manifest is None else sorted(tuple(r) for r in manifest.select("version", "batch_id").collect())
         return self._entries
 
     def committed_batches(self) -> set[str]:
-        return {e[3] for e in self.entries()}
-
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
-
-    def _current_paths(self, only: set[int] | None = None) -> list[str]:
-        """Folder of the newest committed version of each bucket."""
-        newest: dict[int, tuple[str, bool]] = {}
-        for bucket, version, has_rows, _, _ in self.entries():
-            if bucket != NO_BUCKET and (bucket not in newest or version > newest[bucket][0]):
-                newest[bucket] = (version, has_rows)
-        return [f"{self._data_path(v)}/_bucket={b}" for b, (v, has_rows) in sorted(newest.items())
-                if has_rows and (only is None or b in only)]
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        if not paths:
+        return {batch_id for _, batch_id in self.entries() if batch_id is not None}
+
+    def rows(self) -> DataFrame:
+        """Every row appended since the last compaction, and those it kept."""
+        versions: list[str] = []
+        for version, batch_id in self.entries():
+            versions = [*versions, version] if batch_id is not None else [version]
+        if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def read(self) -> DataFrame:
-        """All current rows."""
-        return self._read_paths(self._current_paths())
-
-    def read_buckets(self, buckets: set[int]) -> DataFrame:
-        return self._read_paths(self._current_paths(buckets))
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/data/v-{v}" for v in versions])
 
     def latest_per_key(self, rows: DataFrame) -> DataFrame:
         """The winning row per key: greatest by the ordering columns, NULL lowest.
@@ -106,53 +74,64 @@ class KeyedTable:
         rest = [f.name for f in self.schema.fields if f.name not in self.key and f.name not in self.order]
         if not self.order and not rest:
             return rows.select(*self.key).distinct()
-        best = F.max(F.struct(*[F.col(c) for c in self.order + rest])).alias("_best")
-        return rows.groupBy(*self.key).agg(best).select(
-            *self.key, *[F.col(f"_best.{c}").alias(c) for c in self.order + rest]
-        ).select(*[f.name for f in self.schema.fields])
+        best = F.max(F.struct(*self.order, *rest)).alias("_best")
+        return rows.groupBy(*self.key).agg(best).select(*self.key, "_best.*").select(*self.schema.names)
+
+    def read(self) -> DataFrame:
+        """All current rows."""
+        return self.latest_per_key(self.rows())
+
+    def read_for(self, owners: DataFrame) -> DataFrame:
+        """Current rows that belong to `owners`, a table of distinct values of one column.
+
+        Only keys that were theirs at some time are looked at.
+        """
+        column = owners.columns[0]
+        keys = self.rows().join(owners, column, "left_semi").select(*self.key).distinct()
+        return self.latest_per_key(self.rows().join(keys, self.key, "left_semi")).join(owners, column, "left_semi")
+
+    def append(self, rows: DataFrame, batch_id: str | None, version: str | None = None) -> None:
+        """Write rows as a version of their own and commit it."""
+        version = version or new_version_id()
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(f"{self.root}/data/v-{version}")
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(version, batch_id, now)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_manifest")
+        self.entries()
+        if (version, batch_id) not in self._entries:
+            self._entries.append((version, batch_id))
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge a batch; False when this batch id was committed before."""
+        """Add a batch; False when this batch id was committed before."""
         if batch_id in self.committed_batches():
             return False
-        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        rows = rows.withColumn("_bucket", self.bucket_of())
-        touched = {r[0] for r in rows.select("_bucket").distinct().collect()}
-        version = new_version_id()
-        if touched:
-            current = self.read_buckets(touched).withColumn("_bucket", self.bucket_of())
-            merged = self.latest_per_key(current.unionByName(rows).drop("_bucket"))
-            (merged.withColumn("_bucket", self.bucket_of())
-             .repartition("_bucket").write.partitionBy("_bucket").parquet(self._data_path(version)))
-        self._commit(version, touched, batch_id)
+        self.append(batch, batch_id)
         return True
 
-    def _commit(self, version: str, touched: set[int], batch_id: str) -> None:
-        """One manifest append: the new version of every touched bucket, and the batch id."""
-        written = {int(n.split("=", 1)[1]) for n in child_names(self.spark, self._data_path(version))
-                   if n.startswith("_bucket=")}
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entries = [(b, version, b in written, batch_id, now) for b in sorted(touched)]
-        entries = entries or [(NO_BUCKET, version, False, batch_id, now)]
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._manifest_path())
-        self.entries().extend(entries)
+    def compact(self) -> None:
+        """Rewrite the current rows as one version, from which readers start."""
+        self.append(self.read(), None)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: str) -> bool:
-        """Replace every row whose key is in `keys` by `rows` (which may lack some keys).
 
-        Only buckets holding one of the keys are rewritten. Used for derived
-        tables that are recomputed for a set of keys.
-        """
+class DerivedTable(KeyedTable):
+    """A keyed table computed from others, whose rows are replaced or removed for a set of keys at a time."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str]):
+        stored = T.StructType([*schema.fields, T.StructField("_version", T.StringType()), T.StructField("_gone", T.BooleanType())])
+        super().__init__(spark, root, stored, key, ["_version"])
+
+    def read(self) -> DataFrame:
+        return super().read().where("not _gone").drop("_version", "_gone")
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_id: str) -> bool:
+        """Let `rows` (at most one per key) stand for all of `keys`; keys without a row are marked as gone."""
         if batch_id in self.committed_batches():
             return False
-        keyed = keys.select(*self.key).distinct().withColumn("_bucket", self.bucket_of())
-        touched = {r[0] for r in keyed.select("_bucket").distinct().collect()}
         version = new_version_id()
-        if touched:
-            kept = self.read_buckets(touched).join(keyed.drop("_bucket"), self.key, "left_anti")
-            new_rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-            (kept.unionByName(new_rows).withColumn("_bucket", self.bucket_of())
-             .repartition("_bucket").write.partitionBy("_bucket").parquet(self._data_path(version)))
-        self._commit(version, touched, batch_id)
+        new = keys.select(*self.key).distinct().join(rows.withColumn("_gone", F.lit(False)), self.key, "left")
+        self.append(new.withColumns({"_version": F.lit(version), "_gone": F.coalesce("_gone", F.lit(True))}), batch_id, version)
         return True
+
+    def compact(self) -> None:
+        version = new_version_id()
+        self.append(self.read().withColumns({"_version": F.lit(version), "_gone": F.lit(False)}), None, version)

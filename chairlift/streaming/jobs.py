@@ -56,14 +56,15 @@ def stream_stage_transactions(spark: SparkSession, landing_dir: str, sink_root:
     """Silver purchases from a stream of deliveries, exact re-deliveries dropped.
 
     Rows are the same only when all six raw columns are equal (NULLs equal);
-    a reused purchase key with other content stays a separate row.
+    a reused purchase key with other content stays a separate row. The streaming
+    state remembers the rows seen, so each is appended once and none is rewritten.
     """
     schema = raw_src.RAW_SCHEMAS[raw_src.GUEST_TRANSACTIONS]
-    table = KeyedTable(spark, sink_root, schema, [f.name for f in schema.fields], [], buckets=64)
-    run_to_end(raw_stream(spark, landing_dir, raw_src.GUEST_TRANSACTIONS, max_files_per_trigger),
-               _merge_into(table, "transactions"), checkpoint_dir)
-    latest = table.read()
-    return latest.select(*staging.transaction_values(latest), "loaded_at")
+    table = KeyedTable(spark, sink_root, schema, [f.name for f in schema.fields], [])
+    fresh = raw_stream(spark, landing_dir, raw_src.GUEST_TRANSACTIONS, max_files_per_trigger).dropDuplicates(schema.names)
+    run_to_end(fresh, _merge_into(table, "transactions"), checkpoint_dir)
+    rows = table.rows()
+    return rows.select(*staging.transaction_values(rows), "loaded_at")
 
 
 def stream_customer_purchases(spark: SparkSession, landing_dir: str, sink_root: str, checkpoint_dir: str,
@@ -73,7 +74,7 @@ def stream_customer_purchases(spark: SparkSession, landing_dir: str, sink_root:
     The counts are a stateful streaming aggregation (update mode); each
     micro-batch's changed counts replace the stored ones, newest batch wins.
     """
-    table = KeyedTable(spark, sink_root, PURCHASE_COUNT_SCHEMA, ["customer_key"], ["_epoch"], buckets=64)
+    table = KeyedTable(spark, sink_root, PURCHASE_COUNT_SCHEMA, ["customer_key"], ["_epoch"])
     product = F.lower(F.upper(F.col("purchase_product")))
     counts = (raw_stream(spark, landing_dir, raw_src.GUEST_TRANSACTIONS, max_files_per_trigger)
               .groupBy("customer_key")
