@@ -59,19 +59,41 @@ def test_repeated_passages(docs):
         assert (row.n_words, row.n_removed, row.text) == (len(words), len(gone), left)
 
 
-def test_near_copies(docs):
+def similar_groups(texts):
+    """(identifier, number of shingles, smallest identifier reached, kept), from all pairs of three-word shingle sets."""
     sets = {}
-    for i, t, *_ in corpus():
+    for i, t in texts:
         words = [w.lower() for w in split(t)]
         sets[i] = {tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
     top = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and top[a] != top[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 old, new = max(top[a], top[b]), min(top[a], top[b])
                 top = {i: new if x == old else x for i, x in top.items()}
+    return {(i, len(s), top[i], top[i] == i) for i, s in sets.items()}
+
+
+def test_near_copies(docs):
     found = near_dedup.near_duplicates(docs, length=3, threshold=85).collect()
-    assert {tuple(r) for r in found} == {(i, len(s), top[i], top[i] == i) for i, s in sets.items()}
+    assert {tuple(r) for r in found} == similar_groups([(i, t) for i, t, *_ in corpus()])
+
+
+def test_near_copies_that_differ_from_the_centre_of_their_group(spark):
+    rng = random.Random(11)
+    texts = []
+    for group in range(3):
+        base = [f"w{group}x{k}" for k in range(80)]
+        for _ in range(120):
+            words = list(base)
+            for _ in range(rng.randint(1, 4)):  # few distinct edits, so that some texts share theirs
+                place = rng.randrange(0, 80, 8)
+                words[place:place + 1] = [f"new{rng.randrange(2)}"] * rng.randrange(3)
+            texts.append((len(texts), " ".join(words)))
+    expected = similar_groups(texts)
+    assert 10 < sum(kept for *_, kept in expected) < 300
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), length=3, threshold=85)
+    assert {tuple(r) for r in found.collect()} == expected
 
 
 def test_signatures_estimate_similarity():
