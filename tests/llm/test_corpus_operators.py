@@ -105,6 +105,16 @@ def test_signatures_estimate_similarity():
     assert abs(np.mean(found) - 70 / 130) < 0.015
 
 
+@pytest.mark.parametrize("threshold", [70, 80, 85, 95])
+def test_pairs_at_the_threshold_share_a_band(threshold):
+    rng, missed = np.random.default_rng(6), 0
+    for _ in range(10000):
+        x, y = rng.integers(0, 2**32, (2, near_dedup.SLOTS), dtype=np.uint32)
+        y = np.where(rng.random(near_dedup.SLOTS) < threshold / 100, x, y)
+        missed += not np.isin(near_dedup.band_keys(x, 100, threshold), near_dedup.band_keys(y, 100, threshold)).any()
+    assert missed <= 5
+
+
 def test_rule_counts(docs):
     for r in outliers.quality_rules(docs).collect():
         text = corpus()[r.doc_id][1] or ""
