@@ -201,10 +201,33 @@ def test_word_scores(spark, docs):
 
 def test_code_lengths_are_probabilities():
     """All continuations of a text together have probability 1."""
-    odds = np.random.default_rng(4).normal(size=(3, context_mixing.SLOTS)).astype(np.float32)
-    weights = np.full((2, 3, 8), 0.3, np.float32)
-    whole = context_mixing.cost(b"ab c", odds, weights)[0]
-    assert abs(sum(2.0 ** (whole - context_mixing.cost(b"ab c" + bytes([b]), odds, weights)[0]) for b in range(256)) - 1) < 1e-4
+    keys, counts = np.unique(context_mixing.followers(np.frombuffer(b"\n\n\n\nab cd ab ce bb c\xc3 ab", np.uint8)), return_counts=True)
+    table, none = context_mixing.Table(keys, counts), context_mixing.Table(keys[:0], counts[:0])
+    weights = np.random.default_rng(4).uniform(0.1, 0.6, (2, 3, 8)).astype(np.float32)
+    for start in (b"ab c", b"x", b"ab cd a"):
+        bits = context_mixing.costs([start] + [start + bytes([b]) for b in range(256)], table, none, weights)[0]
+        assert abs(np.exp2(bits[0] - bits[1:]).sum() - 1) < 1e-4
+
+
+def test_every_context_has_counts_of_its_own(spark, docs):
+    pairs = {"two": Counter(), "four": Counter(), "word": Counter()}
+    for _, t, *_ in corpus():
+        data = b"\n" * 4 + b" ".join(w.lower() for w in split(t)) + b"\n"
+        word = b""
+        for k in range(4, len(data)):
+            for name, context in (("two", data[k - 2:k]), ("four", data[k - 4:k]), ("word", word)):
+                pairs[name][context, data[k]] += 1
+            word = b"" if data[k:k + 1].isspace() else word + data[k:k + 1]
+    found = context_mixing.count_contexts(docs).collect()
+    assert len(found) == sum(len({context for context, _ in own}) for own in pairs.values())
+    assert sorted((x & 255, x >> 8) for r in found for x in r.followers) == sorted((b, n) for own in pairs.values() for (_, b), n in own.items())
+
+
+def test_contexts_that_are_not_broadcast_count_as_much(docs, monkeypatch):
+    scores = lambda: {r.doc_id: r.score for r in lm_score.score_texts(docs).collect()}
+    whole = scores()
+    monkeypatch.setattr(context_mixing, "BROADCAST", 1000)
+    assert scores() == pytest.approx(whole, rel=1e-5)
 
 
 def test_classifier_learns_from_few_labels(spark):
