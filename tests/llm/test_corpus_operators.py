@@ -230,6 +230,29 @@ def test_contexts_that_are_not_broadcast_count_as_much(docs, monkeypatch):
     assert scores() == pytest.approx(whole, rel=1e-5)
 
 
+@pytest.mark.parametrize("n", [100, 500])
+def test_texts_that_set_the_weights_are_counted_too(spark, n):
+    texts = [f"text {k} of {n} and {k * k}" for k in range(n)]
+    model = context_mixing.Model(spark.createDataFrame(list(enumerate(texts)), "key long, text string"))
+    data, starts, _ = context_mixing.joined([context_mixing.coded(t) for t in texts])
+    lead = (starts[:, None] - 1 - np.arange(4)).ravel()
+    assert (model.common.keys == np.unique(np.delete(context_mixing.followers(data), lead, axis=1))).all()
+    assert (model.weights != np.float32(1 / 3)).any()
+
+
+def test_counts_of_some_texts_can_be_left_out(docs):
+    some = context_mixing.count_contexts(docs, "doc_id % 3 = 0").collect()
+    left = {}
+    for r in some:
+        own = Counter()
+        for x in r.followers + r.less:
+            own[x & 255] += x >> 8
+        if +own:
+            left[r.context] = +own
+    rest = context_mixing.count_contexts(docs.where("doc_id % 3 <> 0")).collect()
+    assert left == {r.context: Counter({x & 255: x >> 8 for x in r.followers}) for r in rest}
+
+
 def test_classifier_learns_from_few_labels(spark):
     rng = random.Random(1)
     good = lambda: " ".join(rng.choice(["calm", "river", "stone", "meadow", "light"]) + "." * (rng.random() < 0.1) for _ in range(60))
