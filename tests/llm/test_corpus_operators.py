@@ -209,6 +209,13 @@ def test_code_lengths_are_probabilities():
         assert abs(np.exp2(bits[0] - bits[1:]).sum() - 1) < 1e-4
 
 
+def test_weights_are_refined_within_short_texts():
+    text = b"the cat and the dog and the cat\n"
+    keys, counts = np.unique(context_mixing.followers(np.frombuffer(b"\n\n\n\n" + text, np.uint8)), return_counts=True)
+    table, none = context_mixing.Table(keys, counts), context_mixing.Table(keys[:0], counts[:0])
+    assert context_mixing.costs([text], table, none, np.zeros((2, 3, 8)))[0][0] < 7 * len(text)
+
+
 def test_every_context_has_counts_of_its_own(spark, docs):
     pairs = {"two": Counter(), "four": Counter(), "word": Counter()}
     for _, t, *_ in corpus():
