@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from chairlift.functions.columns import (calendar_days, is_weekend, out_of_state,
                                          positive_flag, trip_length)
-from chairlift.operators.joins import bounded_broadcast
 
 # Width of the time buckets that split one customer's trips across tasks.
 GAP_BUCKET_DAYS = 28
@@ -55,11 +54,11 @@ def known_visits(guests: DataFrame, visits: DataFrame, resorts: DataFrame,
     """Visits of known guests to known resorts (inner joins).
 
     Each visit row meets every guest row and every resort row with its key,
-    so repeated dimension rows repeat the visit. The resort side is a lookup
-    table and is broadcast once its size is checked; guests are joined on
+    so repeated dimension rows repeat the visit. Spark broadcasts the resort
+    lookup by its statistics while it is small; guests are joined on
     customer_key with a shuffle, where adaptive execution splits a hot key.
     """
-    resort_side = bounded_broadcast(resorts.select("resort_key", "resort_state"))
+    resort_side = resorts.select("resort_key", "resort_state")
     guest_side = guests.select("customer_key", *guest_columns)
     return visits.join(resort_side, "resort_key").join(guest_side, "customer_key")
 

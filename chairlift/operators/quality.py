@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chairlift.functions.columns import percent, round_half_up
-from chairlift.operators.joins import bounded_broadcast
 from chairlift.operators.ordering import sorted_report, stack_rows, union_all, wide_quantiles
 
 log = logging.getLogger(__name__)
@@ -299,7 +298,7 @@ def referential_coverage(guests: DataFrame, visits: DataFrame, resorts: DataFram
     and the misses are counted in one aggregate; no row is collected.
     """
     guest_keys = guests.select("customer_key").distinct().withColumn("_guest", F.lit(True))
-    resort_keys = bounded_broadcast(resorts.select("resort_key").distinct().withColumn("_resort", F.lit(True)))
+    resort_keys = resorts.select("resort_key").distinct().withColumn("_resort", F.lit(True))
     visit_keys = visits.select("visit_key").distinct().withColumn("_visit", F.lit(True))
     visit_pairs = (visits.select("visit_key", "customer_key").distinct()
                    .withColumn("_pair", F.lit(True)))

@@ -141,9 +141,12 @@ SILVER_STEPS = (
 
 
 def refresh(spark: SparkSession, raw_dir: str, store: TableStore, run_id: str | None = None,
-            strict: bool = False) -> str:
+            strict: bool = False, read=raw_src.read_raw_dir) -> str:
     """Rebuild the four silver tables, then gold trips, purchases and features.
 
+    `read` gives a raw table of the folder: from Parquet by default, from
+    delimited text with ``raw.read_delimited_dir``.
+
     Each table is replaced atomically and tagged with run_id; calling again
     with the same run_id resumes at the first table that run did not commit.
     Gold tables are computed from the stored silver tables, so each step
@@ -160,7 +163,7 @@ def refresh(spark: SparkSession, raw_dir: str, store: TableStore, run_id: str |
         store.publish(name, build(), run_id=run_id)
 
     for name, table, stage in SILVER_STEPS:
-        step(name, lambda t=table, s=stage: s(raw_src.read_raw_dir(spark, raw_dir, t)))
+        step(name, lambda t=table, s=stage: s(read(spark, raw_dir, t)))
     step("gold_trips", lambda: feat.customer_trips_from_silver(
         store.read("silver_guests"), store.read("silver_visits"), store.read("silver_resorts")))
     step("gold_purchases", lambda: feat.customer_purchases(store.read("silver_transactions")))
@@ -185,6 +188,14 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, store: TableStore | Non
     return store.read("gold_features")
 
 
+def refresh_from_text(spark: SparkSession, text_dir: str, store: TableStore | None = None,
+                      run_id: str | None = None, strict: bool = False) -> DataFrame:
+    """Run the refresh on deliveries of delimited text (``<table>.csv``) and return the gold feature table."""
+    store = store or TableStore.fresh(spark, "warehouse")
+    refresh(spark, text_dir, store, run_id=run_id, strict=strict, read=raw_src.read_delimited_dir)
+    return store.read("gold_features")
+
+
 def declared_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 22 declared not-NULL and unique assertions on silver and gold tables."""
     store = TableStore.fresh(spark, "warehouse")

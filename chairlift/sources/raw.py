@@ -91,6 +91,10 @@ def read_raw_dir(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return read_raw(spark, raw_path(raw_dir, table), table)
 
 
+# What Spark puts for a field without a value; with its default, quoted empty text would be NULL too.
+NO_VALUE = "\x01NULL\x01"
+
+
 def _header_token(name: str) -> str:
     """Header names match ignoring case, blanks and punctuation."""
     return re.sub(r"[^0-9a-z]", "", name.lower())
@@ -103,13 +107,22 @@ def read_delimited(spark: SparkSession, path: str, table: str, sep: str = ",",
     Every field is read as text first (an explicit CSV schema would bind by
     position), matched to the declared column by header name, then cast with
     ANSI casts so a malformed value fails the load instead of turning NULL.
-    Windows line endings and spaces in header names are accepted.
+    Windows line ends and spaces in header names are accepted. Quoted fields
+    keep separators, doubled quotes, line breaks and outer blanks; an empty field
+    is NULL unless it is quoted.
+
+    Since a field may hold line breaks, Spark cannot split a file: one task
+    streams through it, so a large delivery should come as many files. All files
+    below `path` need the same header; another one fails the load.
     """
     schema = RAW_SCHEMAS[table]
-    text = (spark.read.option("header", True).option("sep", sep)
-            .option("inferSchema", False).option("ignoreTrailingWhiteSpace", False)
-            .option("ignoreLeadingWhiteSpace", False).csv(path))
-    by_token = {_header_token(c.strip("\r")): c for c in text.columns}
+    # Spark's own detection of line ends would also change those inside quoted fields.
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    line_end = "\r\n" if header and header[0].endswith("\r") else "\n"
+    text = (spark.read.option("header", True).option("lineSep", line_end).option("enforceSchema", False).option("sep", sep)
+            .option("multiLine", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", NO_VALUE).option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+    by_token = {_header_token(c): c for c in text.columns}
     cols = []
     for field in schema.fields:
         source = by_token.get(_header_token(field.name))
@@ -118,9 +131,14 @@ def read_delimited(spark: SparkSession, path: str, table: str, sep: str = ",",
                 cols.append(F.lit(None).cast(field.dataType).alias(field.name))
                 continue
             raise ValueError(f"{path} has no column for {field.name}")
-        value = F.regexp_replace(F.col(f"`{source}`"), "\r$", "")
+        value = F.col(f"`{source}`")
         if isinstance(field.dataType, T.TimestampNTZType) and timestamp_format:
             cols.append(F.to_timestamp_ntz(value, F.lit(timestamp_format)).alias(field.name))
         else:
             cols.append(value.cast(field.dataType).alias(field.name))
     return text.select(*cols)
+
+
+def read_delimited_dir(spark: SparkSession, text_dir: str, table: str) -> DataFrame:
+    """A table's delivery as ``<table>.csv``, a file or a folder of files."""
+    return read_delimited(spark, f"{text_dir.rstrip('/')}/{table}.csv", table)

@@ -1,45 +1,53 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from chairlift.operators import features as feat
-from chairlift.operators import staging
+from chairlift.plans import warehouse
 from chairlift.session import new_work_dir
 from chairlift.sources import raw as raw_src
 from chairlift.sources.tables import TableStore
 
 
-def _as_delimited_text(spark, df, folder):
-    """Write rows as CRLF text with header names spelled with spaces and capitals."""
+def _as_delimited_text(spark, df, folder, parts=2):
+    """Write rows as files of CRLF text, text quoted, with header names spelled with spaces and capitals."""
     header = ",".join(c.replace("_", " ").title() for c in df.columns)
-    cells = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    quoted = lambda c: F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))
+    cells = [F.coalesce(quoted(c) if kind == "string" else F.col(c).cast("string"), F.lit("")) for c, kind in df.dtypes]
     body = df.select(F.concat_ws(",", *cells).alias("value"))
-    lines = spark.createDataFrame([(header,)], "value string").unionByName(body).coalesce(1)
-    lines.write.option("lineSep", "\r\n").text(folder)
-
-
-def test_delimited_round_trip_gives_the_same_features(spark, small_dir):
-    work = new_work_dir(spark, "test-csv")
-    tables = {}
-    for t in (raw_src.RESORT_DIMENSIONS, raw_src.GUEST_DEMOGRAPHICS, raw_src.GUEST_VISITATION,
-              raw_src.GUEST_TRANSACTIONS):
-        df = raw_src.read_raw_dir(spark, small_dir, t)
-        if t == raw_src.RESORT_DIMENSIONS:
-            df = df.where(~F.col("resort").contains(","))
-        _as_delimited_text(spark, df, f"{work}/{t}")
-        tables[t] = (df, raw_src.read_delimited(spark, f"{work}/{t}", t))
-    parquet = {t: pair[0] for t, pair in tables.items()}
-    text = {t: pair[1] for t, pair in tables.items()}
-
-    def build(src):
-        return feat.customer_features_from_silver(
-            staging.stage_guests(src[raw_src.GUEST_DEMOGRAPHICS]), staging.stage_visits(src[raw_src.GUEST_VISITATION]),
-            staging.stage_resorts(src[raw_src.RESORT_DIMENSIONS]),
-            staging.stage_transactions(src[raw_src.GUEST_TRANSACTIONS]))
-
-    a, b = build(parquet), build(text)
-    assert a.count() > 0
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    for part, rows in enumerate(body.randomSplit([1.0] * parts, 5)):
+        lines = spark.createDataFrame([(header,)], "value string").unionByName(rows).coalesce(1)
+        lines.write.mode("append" if part else "error").option("lineSep", "\r\n").text(folder)
+
+
+def test_text_deliveries_give_the_same_warehouse(spark, odd_dir):
+    text_dir = new_work_dir(spark, "test-csv")
+    for t in (raw_src.RESORT_DIMENSIONS, raw_src.GUEST_DEMOGRAPHICS, raw_src.GUEST_VISITATION, raw_src.GUEST_TRANSACTIONS):
+        _as_delimited_text(spark, raw_src.read_raw_dir(spark, odd_dir, t), f"{text_dir}/{t}.csv")
+    stores = [TableStore.fresh(spark, "test-warehouse") for _ in range(2)]
+    features = warehouse.refresh_from_text(spark, text_dir, stores[0])
+    assert features.count() > 0
+    warehouse.warehouse_refresh(spark, odd_dir, stores[1])
+    for table in [name for name, *_ in warehouse.SILVER_STEPS] + ["gold_features"]:
+        a, b = (store.read(table) for store in stores)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_text_fields_survive(spark):
+    names = ["plain", "", None, " both ends ", "a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", "end\r", "\n", "\\", "back\\", "Zürich 日本", "#x", "null", "a\tb", " "]
+    rows = [(i, name, None if i % 2 else "") for i, name in enumerate(names)]
+    folder = new_work_dir(spark, "test-fields")
+    _as_delimited_text(spark, spark.createDataFrame(rows, "resort_key long, resort string, state string").select("state", "resort", "resort_key"), folder)
+    assert sorted(tuple(r) for r in raw_src.read_delimited(spark, folder, raw_src.RESORT_DIMENSIONS).collect()) == rows
+
+
+def test_files_with_other_columns_fail_the_load(spark):
+    folder = new_work_dir(spark, "test-headers")
+    rows = spark.createDataFrame([(1, "x", "y")], "resort_key long, resort string, state string")
+    _as_delimited_text(spark, rows, folder, 1)
+    rows.select("state", "resort", "resort_key").select(F.lit("State,Resort,Resort Key\r\ny,x,1").alias("value")).write.mode("append").text(folder)
+    with pytest.raises(Exception, match="(?i)header"):
+        raw_src.read_delimited(spark, folder, raw_src.RESORT_DIMENSIONS).collect()
 
 
 def test_table_store_replaces_atomically_and_resumes(spark):
