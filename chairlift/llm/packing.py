@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -21,11 +22,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 CAPACITY = 2048
 SLACK = 1 / 128  # share of a slot that may stay empty
 END = 1  # token after each document
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern of `tiktoken` fails on about a million blanks in a row; `tokenizers` is slower, but has no such limit.
+BLANKS = re.compile(r"\s{100000}")
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 NAMES = [x.split()[0] for x in SCHEMA.split(", ")]
 
@@ -38,9 +42,19 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def patient_encoder(ranks_file: str) -> Tokenizer:
+    """The same tokenizer from the JSON file beside the ranks."""
+    return Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+
+
 def token_ids(ranks_file: str, text: str | None) -> np.ndarray:
     """The ids of a text, END last; only END for an empty or null text."""
-    ids = encoder(ranks_file).encode(text or "", allowed_special="all", disallowed_special=())
+    text = text or ""
+    if len(text) >= 100_000 and BLANKS.search(text):
+        ids = patient_encoder(ranks_file).encode(text, add_special_tokens=False).ids
+    else:
+        ids = encoder(ranks_file).encode(text, allowed_special="all", disallowed_special=())
     ids.append(END)
     return np.array(ids, "<u4")
 

@@ -10,6 +10,7 @@ to finish the last one; large archives thus split over many tasks.
 from __future__ import annotations
 
 import io
+import re
 import uuid
 import zlib
 from base64 import b32encode
@@ -30,6 +31,11 @@ RECORD = ("record_id string, record_type string, uri string, refers_to string, p
           "payload_bytes long, payload binary, file string, offset long")
 
 
+def store_of(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind an address in Spark's spelling."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
 def encode_record(record_id: str, uri: str | None, digest: str, payload: bytes, refers_to: str | None) -> bytes:
     """One compressed record. A revisit keeps the response's HTTP head, with the payload's length, but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -112,22 +118,26 @@ def write_archives(pages: DataFrame, folder: str) -> int:
     responses. Files appear under their final name only when complete, so a task
     that runs again replaces its own file.
     """
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = store_of(folder)
     store.create_dir(path, recursive=True)
     pages = pages.withColumn("digest", F.sha1("payload"))
     repeated = pages.groupBy(F.col("digest").alias("of")).agg(F.max("id").alias("response"), F.count("*").alias("n")).where("n > 1")
-    pages = pages.join(repeated, F.col("digest") == F.col("of"), "left").drop("of", "n")
+    pages = pages.join(repeated, F.col("digest") == F.col("of"), "left")
+    # As text, since pandas turns a nullable number into a float, which loses digits.
+    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
+    pages = pages.select(name("id").alias("name"), F.when(F.col("response") != F.col("id"), name("response")).alias("refers_to"), "uri", "digest", "payload")
+
+    known = lambda text: None if pd.isna(text) else text
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = store_of(folder)
         name, written = f"{path}/part-{TaskContext.get().partitionId():05d}.warc.gz", 0
         draft = f"{path}/_{uuid.uuid4().hex}"
         with store.open_output_stream(draft) as out:
             for batch in batches:
                 for row in batch.itertuples(index=False):
                     digest = b32encode(bytes.fromhex(row.digest)).decode()
-                    refers = None if pd.isna(row.response) or row.response == row.id else f"urn:page:{int(row.response)}"
-                    out.write(encode_record(f"urn:page:{'' if pd.isna(row.id) else int(row.id)}", row.uri, digest, row.payload, refers))
+                    out.write(encode_record(row.name, known(row.uri), digest, row.payload, known(row.refers_to)))
                     written += 1
         store.move(draft, name)
         yield pd.DataFrame({"records": [written]})
@@ -150,7 +160,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE) ->
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, start in batch.itertuples(index=False):
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = store_of(path)
                 rows, held = [], 0
                 with io.BufferedReader(store.open_input_file(name), 1 << 20) as source:
                     for at, data in records_in(source, start, start + range_bytes):
