@@ -78,10 +78,10 @@ class ModelRegistry:
             .write.mode("append").parquet(self.path)
 
 
-def newest(registry: DataFrame) -> DataFrame:
-    """The newest entry: latest trained_at, then greatest model_id."""
+def newest(registry: DataFrame, *more: str) -> DataFrame:
+    """The newest entry: latest trained_at, then greatest model_id; `more` names further columns."""
     return (registry.orderBy(F.desc_nulls_last("trained_at"), F.desc_nulls_last("model_id")).limit(1)
-            .select("model_id", "model_name", "trained_at", "threshold", "model_path"))
+            .select("model_id", "model_name", "trained_at", "threshold", "model_path", *more))
 
 
 def newest_entry(registry: DataFrame) -> Row:
