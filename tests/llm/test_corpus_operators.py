@@ -179,6 +179,24 @@ def test_archives_round_trip_in_small_ranges(spark):
         assert rows[1].record_type == "revisit" and rows[1].payload_bytes == 4 and rows[1].payload_digest == rows[5].payload_digest
 
 
+def test_pages_with_large_ids_and_without_text(spark):
+    top = 2**53
+    rows = [(top + 1, "u", "same"), (top + 3, None, "same"), (top + 5, "v", "other"), (4, "w", None), (5, "w", ""), (6, "w", "é" * 9), (6, "w", "é" * 9)]
+    found = warc.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), new_work_dir(spark, "large-ids")).collect()
+    kinds = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found)
+    assert kinds == [(4, 0, "revisit", 5), (5, 0, "response", None), (6, 18, "response", None), (6, 18, "response", None),
+                     (top + 1, 4, "revisit", top + 3), (top + 3, 4, "response", None), (top + 5, 5, "response", None)]
+    assert all(r.payload_digest == warc.b32encode(hashlib.sha1((t or "").encode()).digest()).decode() for r, t in
+               ((next(r for r in found if r.page_id == i), t) for i, _, t in rows))
+
+
+def test_long_blanks_are_packed(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    text = "a" + " " * 1_000_000 + "b"
+    ids = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(f"{folder}/byte_bpe_50k.tiktoken", text).tolist() == [*ids, 1]
+
+
 def test_url_verdicts(spark):
     urls = ["http://WWW.Spam.org/a/?utm_x=1&b=2#t", "https://spam.org/a?b=2", "https://spam.org/a?b=3", "http://x.shop.net/es/1", "http://shop.net", "mail", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
