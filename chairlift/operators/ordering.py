@@ -17,18 +17,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10_000
-
+from chairlift.session import shared_root
 
-def _range_offsets(totals: list, groups: list[str], weight_cols: list[str]) -> list[tuple]:
-    """Exclusive prefix sums of the range totals, per group, in range order."""
-    out, running = [], {}
-    for row in sorted(totals, key=lambda r: (tuple(r[g] for g in groups), r["_b"])):
-        key = tuple(row[g] for g in groups)
-        acc = running.setdefault(key, [0] * len(weight_cols))
-        out.append((*key, row["_b"], *acc))
-        running[key] = [a + (row[f"_t_{w}"] or 0) for a, w in zip(acc, weight_cols)]
-    return out
+SKETCH_ACCURACY = 10_000
 
 
 def running_totals(df: DataFrame, value_col: str, weight_cols: list[str],
@@ -39,25 +30,25 @@ def running_totals(df: DataFrame, value_col: str, weight_cols: list[str],
 
     df must be numeric in value_col. Rows equal in (group, value, tiebreaks)
     should be pre-aggregated; otherwise their relative order is arbitrary.
-    The number of groups must be small (a few thousand at most): range
-    bounds and range totals, one row per group and range, pass through the
-    driver. `buckets` (value ranges per group) defaults to the session's number
-    of shuffle partitions, at least two.
+    `buckets` (value ranges per group) defaults to the session's number of
+    shuffle partitions, at least two. The rows are checkpointed, since bounds,
+    range totals and the result each read them; nothing passes through the driver.
+    The number of groups must be small, as their bounds are broadcast.
     """
-    groups = list(partition_cols)
+    spark = df.sparkSession
+    shared_root(spark)
+    groups = list(partition_cols) or ["_all"]
     key = -F.col(value_col) if descending else F.col(value_col)
-    data = df.withColumn("_k", key.cast("double"))
+    data = df.withColumns({"_k": key.cast("double"), "_all": F.lit(0)}).checkpoint()
 
-    buckets = max(2, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(2, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     fractions = [i / buckets for i in range(1, buckets)]
-    sketch = F.percentile_approx("_k", fractions, SKETCH_ACCURACY).alias("_bounds")
+    sketch = F.coalesce(F.percentile_approx("_k", fractions, SKETCH_ACCURACY), F.array().cast("array<double>")).alias("_bounds")
     # Every step-th bound finds the stretch of bounds to look through.
     step = math.isqrt(buckets - 1) + 1
-    if groups:
-        bucketed = data.join(F.broadcast(data.groupBy(*groups).agg(sketch)), groups)
-    else:
-        cuts = data.agg(sketch).first()[0] or []
-        bucketed = data.withColumn("_bounds", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
+    # Stored, so that totals and result are sure to use the same bounds.
+    bounds = data.groupBy(*groups).agg(sketch).checkpoint()
+    bucketed = data.join(F.broadcast(bounds), groups)
     bucketed = bucketed.withColumn("_coarse", F.filter("_bounds", lambda b, i: (i + 1) % step == 0))
     skipped = F.size(F.filter("_coarse", lambda b: b < F.col("_k"))) * step
     bucketed = (bucketed.withColumn("_skipped", skipped)
@@ -67,15 +58,12 @@ def running_totals(df: DataFrame, value_col: str, weight_cols: list[str],
 
     within = (Window.partitionBy(*groups, "_b").orderBy("_k", *tiebreak_cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weight_cols]).collect()
-    offsets_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
-                                if f.name in groups] + ["_b int"] + [f"_o_{w} long" for w in weight_cols])
-    offsets = df.sparkSession.createDataFrame(_range_offsets(totals, groups, weight_cols), offsets_schema)
-    out = bucketed.join(F.broadcast(offsets), groups + ["_b"])
-    offset = {w: F.col(f"_o_{w}") for w in weight_cols}
-    for w in weight_cols:
-        out = out.withColumn(f"{prefix}{w}", offset[w] + F.sum(w).over(within))
-    return out.drop("_k", "_b", *[f"_o_{w}" for w in weight_cols])
+    totals = bucketed.groupBy(*groups, "_b").agg(*[F.sum(w).alias(f"_t_{w}") for w in weight_cols])
+    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_b", *[F.coalesce(F.sum(f"_t_{w}").over(earlier), F.lit(0)).alias(f"_o_{w}") for w in weight_cols])
+    out = bucketed.join(offsets, groups + ["_b"])
+    out = out.withColumns({f"{prefix}{w}": F.col(f"_o_{w}") + F.sum(w).over(within) for w in weight_cols})
+    return out.drop("_k", "_b", "_all", *[f"_o_{w}" for w in weight_cols])
 
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:

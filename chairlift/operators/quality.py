@@ -121,8 +121,7 @@ def category_health(features: DataFrame, column: str = CATEGORICAL) -> DataFrame
     """Frequency of each category value with rare values (under 1%) flagged."""
     counts, total = frequency_table(features, column)
     pct = percent("count", F.lit(total))
-    report = sorted_report(
-        counts.select(column, "count", pct.alias("pct"), (pct < F.lit(RARE_CATEGORY_PCT)).alias("rare")),
+    report = counts.select(column, "count", pct.alias("pct"), (pct < F.lit(RARE_CATEGORY_PCT)).alias("rare")).orderBy(
         F.desc("count"), F.asc_nulls_last(column))
     rare = report.where(F.col("rare")).count()
     if rare:
