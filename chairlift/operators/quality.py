@@ -129,6 +129,30 @@ def category_health(features: DataFrame, column: str = CATEGORICAL) -> DataFrame
     return report
 
 
+def churn_by_category(features: DataFrame, visits: DataFrame, resorts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Customers and churn for every home state, resort visited and product bought.
+
+    A labelled row counts once for each distinct value of its customer. `association` is the
+    correlation ratio of churn on an attribute: 0 if churn is the same for all its values, 1 if
+    they determine it. Above LEAKAGE_LIMIT the attribute gives the label away.
+    """
+    labelled = features.where(F.col(LABEL).isNotNull())
+    tally = [F.count(F.lit(1)).alias("customers"), F.count_if(~F.col(LABEL)).alias("churners")]
+    own = labelled.groupBy(F.lit(CATEGORICAL).alias("attribute"), F.col(CATEGORICAL).alias("value")).agg(*tally)
+    seen = visits.join(resorts, "resort_key").select(KEY, F.lit("resort").alias("attribute"), F.col("resort").alias("value"))
+    bought = transactions.select(KEY, F.lit("product").alias("attribute"), F.col("purchase_product").alias("value"))
+    # Distinct values first, so that a customer with many purchases is a few rows in the join.
+    shared = seen.unionByName(bought).distinct().join(labelled.groupBy(KEY).agg(*tally), KEY)
+    counts = own.unionByName(shared.groupBy("attribute", "value").agg(*(F.sum(c).alias(c) for c in ("customers", "churners"))))
+    share = F.col("churners") / F.col("customers")
+    mean = F.sum("churners") / F.sum("customers")
+    spread = F.greatest(F.sum(F.col("churners") * share) / F.sum("customers") - mean * mean, F.lit(0.0))
+    whole = counts.groupBy("attribute").agg(F.coalesce(F.sqrt(F.try_divide(spread, mean * (1 - mean))), F.lit(0.0)).alias("association"))
+    return counts.join(whole, "attribute").select(
+        "attribute", "value", "customers", "churners", share.alias("churn_share"), "association",
+        (F.col("association") > LEAKAGE_LIMIT).alias("leaks"))
+
+
 def top_categories(features: DataFrame, column: str = CATEGORICAL, k: int = 10) -> DataFrame:
     """The k most frequent values; ties by value in binary order, NULL last."""
     counts, total = frequency_table(features, column)

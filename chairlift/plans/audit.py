@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chairlift.operators import quality
-from chairlift.plans.warehouse import customer_features
+from chairlift.plans.warehouse import customer_features, silver_from_raw
 from chairlift.session import shared_root
 
 
@@ -45,6 +45,12 @@ def category_health(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.category_health(materialised_features(spark, raw_dir))
 
 
+def churn_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Churn by home state, resort and product, and whether one of them gives the label away."""
+    silver = silver_from_raw(spark, raw_dir)
+    return quality.churn_by_category(materialised_features(spark, raw_dir), silver.visits, silver.resorts, silver.transactions)
+
+
 def top_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten most frequent guest_state values."""
     return quality.top_categories(materialised_features(spark, raw_dir))

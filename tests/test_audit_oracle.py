@@ -4,7 +4,7 @@ from chairlift.plans import audit, reference_sql
 from compare import assert_same_rows
 
 QUERIES = ["null_profile", "target_distribution", "join_coverage", "category_health", "top_categories",
-           "quartiles", "numeric_feature_stats", "leakage_check", "data_audit"]
+           "quartiles", "numeric_feature_stats", "leakage_check", "data_audit", "churn_by_category"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
