@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairlift.functions.columns import stand_in_churn_score
-from chairlift.operators import metrics
+from chairlift.operators import intervals, metrics
 from chairlift.plans.warehouse import customer_features
 from chairlift.session import shared_root
 
@@ -64,3 +64,9 @@ def roc_auc(spark: SparkSession, raw_dir: str) -> DataFrame:
 def average_precision(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Precision weighted by each step's gain in churn recall."""
     return metrics.average_precision(stand_in_scores(spark, raw_dir))
+
+
+def metric_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each quality metric at the best threshold with a 95% interval."""
+    scored = stand_in_scores(spark, raw_dir)
+    return intervals.metric_intervals(scored, metrics.best_threshold_value(scored))

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairlift.operators import staging, upsert
+from chairlift.operators import history, running_audit, staging, upsert
 from chairlift.session import new_work_dir
 from chairlift.sources import raw as raw_src
 
 LANDING_PERIOD = "year"
+AUDITED = (raw_src.GUEST_DEMOGRAPHICS, raw_src.GUEST_VISITATION, raw_src.GUEST_TRANSACTIONS, raw_src.SEASON_RENEWALS)
 
 
 def _period_of(period: str):
@@ -63,6 +64,11 @@ def upsert_silver_transactions(spark: SparkSession, raw_dir: str, period: str =
                    upsert.silver_transactions, period, root)
 
 
+def guest_history(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD, root: str | None = None) -> DataFrame:
+    """Every version of each customer's age, state and label, after merging every delivery."""
+    return _upsert(spark, raw_dir, raw_src.GUEST_DEMOGRAPHICS, history.guest_deliveries, history.guest_versions, period, root)
+
+
 def incremental_customer_features(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD,
                                   root: str | None = None) -> DataFrame:
     """Feature table kept current through every landing period's deliveries."""
@@ -75,3 +81,16 @@ def incremental_customer_features(spark: SparkSession, raw_dir: str, period: str
         state.apply(upsert.Batch(f"landed-{start}", in_period(guests, start, period),
                                  in_period(visits, start, period), in_period(transactions, start, period)))
     return state.features.read()
+
+
+def delivery_audit(spark: SparkSession, raw_dir: str, period: str = LANDING_PERIOD, root: str | None = None) -> DataFrame:
+    """The health of every raw column after each monthly delivery.
+
+    Landing periods of one or more whole months are audited one after the other; with a
+    `root` of earlier runs, only those that are new.
+    """
+    tables = {t: raw_src.read_raw_dir(spark, raw_dir, t) for t in AUDITED}
+    summaries = running_audit.summary_table(spark, root or new_work_dir(spark, "delivery-audit"))
+    for start in landing_periods(*tables.values(), period=period):
+        running_audit.audit_delivery(summaries, {t: in_period(raw, start, period) for t, raw in tables.items()}, f"landed-{start}")
+    return running_audit.running_audit(summaries.read())

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairlift.operators import metrics, model, prep, registry, scoring
+from chairlift.operators import calibration, metrics, model, prep, registry, scoring
 from chairlift.operators.quality import KEY, LABEL, numeric_columns
 from chairlift.plans.warehouse import customer_features, warehouse_refresh
 from chairlift.session import shared_root
@@ -187,6 +187,22 @@ def score_customers(spark: SparkSession, raw_dir: str, **train_args) -> DataFram
     return score_and_replace(deployment, customer_features(spark, raw_dir))
 
 
+def calibrated_churn(spark: SparkSession, raw_dir: str, **train_args) -> DataFrame:
+    """The newest model's score of every customer, and the churn probability it stands for.
+
+    Probabilities are fitted on the holdout rows of the model's own split, which it
+    was not trained on.
+    """
+    deployment = Deployment.for_data(spark, raw_dir)
+    ensure_model(spark, raw_dir, deployment, **train_args)
+    _, newest = newest_model(deployment)
+    features = materialised_features(spark, raw_dir)
+    split = prep.stratified_split(features).withColumn("holdout", F.col("split") == "test").drop("split")
+    rows = split.unionByName(features.where(F.col(LABEL).isNull()).withColumn("holdout", F.lit(False)))
+    scored = scoring.churn_scores(newest, rows, "predicted_churn").select(KEY, LABEL, "holdout", "predicted_churn").checkpoint()
+    return calibration.calibrate(scored, score="predicted_churn")
+
+
 def refresh_train_score(spark: SparkSession, raw_dir: str, n_trials: int = model.N_TRIALS,
                         space: dict | None = None) -> DataFrame:
     """Rebuild the warehouse, train and register one model, then score everyone.
