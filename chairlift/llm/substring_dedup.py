@@ -1,19 +1,21 @@
 """Remove passages that occur more than once anywhere in a corpus.
 
-A window is a number of consecutive words. Comparing every window of a corpus
-would shuffle a row per word, so candidates are found by anchors first: in each
-window the eight-word run with the smallest hash. Equal windows have equal
-anchors, and only about one run in fifteen is an anchor. Windows whose anchor
-occurs once cannot repeat. The other anchors go to every task as a Bloom filter of
-a fixed size, and the windows that pass it are counted over the whole corpus by
-their hashes. A full filter lets more windows pass, but changes no result. Texts
-that are copies of each other are compared through one of them.
+A window is a number of consecutive words. Suffix automata find the windows that
+repeat, but one over a whole corpus would fit nowhere. So the corpus is cut into
+shards that share no repeat, by anchors: in each window the eight-word run with the
+smallest hash. Equal windows have equal anchors, and only about one run in fifteen
+is an anchor. Anchors that occur once cannot belong to a repeat; the others go to
+every task as a Bloom filter of a fixed size. A full filter lets more passages pass,
+but changes no result. The passages around an anchor, each distinct one once, form a
+shard; its automaton tells how far back from each word the text occurs elsewhere.
+Anchors with very many distinct passages are split further, by window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from chairlift.llm.text import cut, hashed_words, mix, prefix_prints, runs_of_wo
 WINDOW = 35
 ANCHOR = 8
 FILTER = 1 << 22  # 64-bit words
+SHARD = 20_000  # distinct passages that one automaton may hold
 
 
 def sliding(best: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
@@ -90,23 +93,120 @@ def anchor_filter(anchors: DataFrame) -> np.ndarray:
     return out
 
 
-def _candidates(window: int, shared):
-    """key, text -> hash and place of each window whose anchor passes the filter."""
+def _passages(window: int, shared):
+    """key, text -> stretches of windows that have the same anchor, if it passes the filter, with their words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
+        bits_of = shared.value
         for batch in batches:
             for first, last, data, ends in text_blocks(batch["text"]):
-                hashes, _, offsets = hashed_words(data, ends)
+                hashes, starts, offsets = hashed_words(data, ends)
                 _, lowest = lowest_runs(hashes, offsets, window)
                 bits = _bits(lowest)
-                places = np.flatnonzero((words[lowest % np.uint64(FILTER)] & bits == bits) & (lowest > 0))
-                text = np.searchsorted(offsets, places, "right") - 1
+                places = np.flatnonzero((bits_of[lowest % np.uint64(FILTER)] & bits == bits) & (lowest > 0))
+                new = np.r_[True, (np.diff(places) > 1) | (lowest[places[1:]] != lowest[places[:-1]])][:len(places)]
+                begin, end = places[new], places[np.r_[new[1:], True][:len(places)]] + window
+                text = np.searchsorted(offsets, begin, "right") - 1
+                edges, body = np.append(starts, len(data)), data.tobytes()
+                words = [b" ".join(body[i:j].split()) for i, j in zip(edges[begin].tolist(), edges[end].tolist())]
                 yield pa.RecordBatch.from_arrays([
-                    batch["key"].slice(first, last - first).take(pa.array(text)), pa.array(runs_of_words(hashes, window)[places].view(np.int64)),
-                    pa.array(places - offsets[text], pa.int32())], names=["key", "hash", "place"])
+                    batch["key"].slice(first, last - first).take(pa.array(text)), pa.array(lowest[begin].view(np.int64)),
+                    pa.array(begin - offsets[text], pa.int32()), pa.array(words, pa.string())], names=["key", "anchor", "start", "words"])
     return run
 
 
+def repeated_windows(passages: list[tuple[list, int]], window: int) -> list[list[int]]:
+    """For each passage, a list of words and how often it occurs, the starts of its windows that occur twice or more.
+
+    A suffix automaton of all passages; each state stands for the substrings that end at the same places.
+    """
+    follow, link, length, count = [{}], [-1], [0], [0]
+
+    def split(state: int, word, whole: int) -> int:
+        """A state for the shorter substrings of `whole`, those that continue `state` by a word."""
+        follow.append(dict(follow[whole]))
+        link.append(link[whole])
+        length.append(length[state] + 1)
+        count.append(0)
+        part = link[whole] = len(link) - 1
+        while state >= 0 and follow[state].get(word) == whole:
+            follow[state][word] = part
+            state = link[state]
+        return part
+
+    ends = []
+    for words, n in passages:
+        last, own = 0, []
+        for word in words:
+            known = follow[last].get(word)
+            if known is None:
+                follow.append({})
+                link.append(0)
+                length.append(length[last] + 1)
+                count.append(0)
+                new, state = len(link) - 1, last
+                while state >= 0 and word not in follow[state]:
+                    follow[state][word] = new
+                    state = link[state]
+                if state >= 0:
+                    known = follow[state][word]
+                    link[new] = known if length[known] == length[state] + 1 else split(state, word, known)
+                last = new
+            else:
+                last = known if length[known] == length[last] + 1 else split(last, word, known)
+            count[last] += n
+            own.append(last)
+        ends.append(own)
+    for state in sorted(range(1, len(link)), key=length.__getitem__, reverse=True):
+        count[link[state]] += count[state]
+    # The longest substring of each state that occurs twice; links lead to shorter ones.
+    matched = [0] * len(link)
+    for state in sorted(range(1, len(link)), key=length.__getitem__):
+        matched[state] = length[state] if count[state] > 1 else matched[link[state]]
+    return [[i for i, state in enumerate(own[window - 1:]) if matched[state] >= window] for own in ends]
+
+
+def _match(window: int):
+    """Distinct passages in order of their anchors -> those with repeated windows, and where these start."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("anchor", "print", "words", "n"))))
+        held = []
+        for _, shard in groupby(rows, itemgetter(0)):
+            shard = list(shard)
+            passages = [(words.split(" "), n) for _, _, words, n in shard]
+            if all(n > 1 for _, n in passages):
+                found = [list(range(len(words) - window + 1)) for words, _ in passages]
+            else:
+                found = repeated_windows(passages, window)
+            held += [(anchor, name, starts) for (anchor, name, _, _), starts in zip(shard, found) if starts]
+            if len(held) > 10_000:
+                yield _starts(held)
+                held = []
+        yield _starts(held)
+    return run
+
+
+def _starts(rows: list[tuple]) -> pa.RecordBatch:
+    anchors, prints, starts = zip(*rows) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(anchors, pa.int64()), pa.array(prints, pa.int64()), pa.array(starts, pa.list_(pa.int32()))],
+                                      names=["anchor", "print", "starts"])
+
+
+def repeats(passages: DataFrame, window: int, shard: int = SHARD) -> DataFrame:
+    """``anchor, print, starts``: where windows start that occur twice or more, for each distinct passage with any.
+
+    `passages` has ``anchor, print, words, n``: distinct passages, a hash of each, and how often it occurs.
+    """
+    large = cut(passages.groupBy("anchor").agg(F.count("*").alias("size")).where(F.col("size") > shard).select("anchor"))
+    found = passages.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _match(window), "anchor long, print long, starts array<int>")
+    words = F.split("words", " ")
+    windows = passages.join(large, "anchor", "left_semi").select("anchor", "print", "n", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.array_join(F.slice(words, i, window), " "))).alias("start", "window"))
+    again = windows.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    return found.unionByName(windows.join(again, "window", "left_semi").groupBy("anchor", "print").agg(
+        F.collect_list("start").alias("starts")))
+
+
 def _remove(window: int):
     """Texts with the starts of their repeated windows -> number of words, of removed ones, and the words left."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,10 +251,12 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
     # Of copies, one row speaks for all.
     found = outline.where("not whole or key = first").select(F.explode("anchors").alias("anchor"))
     found = anchor_filter(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
-    windows = docs.select("key", "text").mapInArrow(
-        _candidates(window, docs.sparkSession.sparkContext.broadcast(found)), "key long, hash long, place int")
-    repeated = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    places = windows.join(repeated, "hash").groupBy("key").agg(F.collect_list("place").alias("places"))
+    passages = docs.select("key", "text").mapInArrow(
+        _passages(window, docs.sparkSession.sparkContext.broadcast(found)), "key long, anchor long, start int, words string")
+    passages = passages.withColumn("print", F.xxhash64("words"))
+    distinct = cut(passages.groupBy("anchor", "print", "words").agg(F.count("*").alias("n")))
+    places = passages.select("key", "anchor", "print", "start").join(repeats(distinct, window), ["anchor", "print"])
+    places = places.groupBy("key").agg(F.flatten(F.collect_list(F.transform("starts", lambda x: x + F.col("start")))).alias("places"))
     whole = outline.where("whole").select("key", "whole").distinct()
     verdicts = cut(places.join(whole, "key", "full").select(
         "key", F.coalesce("whole", F.lit(False)).alias("whole"), F.when(F.col("whole").isNull(), F.col("places")).alias("places")))
