@@ -7,20 +7,25 @@ they describe. The final tables do not depend on how the deliveries are cut.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairlift.functions.columns import timestamp_ntz_literal
 from chairlift.operators import history, running_audit, staging, upsert
 from chairlift.session import new_work_dir
 from chairlift.sources import raw as raw_src
 
 LANDING_PERIOD = "year"
+UNDATED = "undated"
+STAMP = "%Y%m%dT%H%M%S"
 AUDITED = (raw_src.GUEST_DEMOGRAPHICS, raw_src.GUEST_VISITATION, raw_src.GUEST_TRANSACTIONS, raw_src.SEASON_RENEWALS)
 
 
 def _period_of(period: str):
     """Start of a row's landing period, as text that is safe in a folder name; rows without a time form one of their own."""
-    return F.coalesce(F.date_format(F.date_trunc(period, "loaded_at"), "yyyyMMdd'T'HHmmss"), F.lit("undated"))
+    return F.coalesce(F.date_format(F.date_trunc(period, "loaded_at"), "yyyyMMdd'T'HHmmss"), F.lit(UNDATED))
 
 
 def landing_periods(*tables: DataFrame, period: str = LANDING_PERIOD) -> list[str]:
@@ -32,7 +37,11 @@ def landing_periods(*tables: DataFrame, period: str = LANDING_PERIOD) -> list[st
 
 
 def in_period(raw: DataFrame, start: str, period: str = LANDING_PERIOD) -> DataFrame:
-    return raw.where(_period_of(period) == F.lit(start))
+    """The rows that landed in one period; a plain range of times, so that Parquet files outside it are skipped."""
+    if start == UNDATED:
+        return raw.where(F.col("loaded_at").isNull())
+    first = timestamp_ntz_literal(dt.datetime.strptime(start, STAMP))
+    return raw.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < F.timestamp_add(period.upper(), F.lit(1), first)))
 
 
 def _upsert(spark: SparkSession, raw_dir: str, table: str, make, silver, period: str,
