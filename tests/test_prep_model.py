@@ -133,3 +133,41 @@ def test_trees_learn_an_interaction():
                                min_instances=20, subsampling_rate=0.8, feature_fraction=1.0, seed=1)
     assert ((trees.margins(rows[2000:]) > 0) == label[2000:]).mean() > 0.95
     assert (boosting.Trees.from_bytes(trees.to_bytes()).margins(rows) == trees.margins(rows)).all()
+
+
+def made_up_table(n):
+    rng = np.random.default_rng(3)
+    rows = np.column_stack([rng.normal(size=n).round(1), rng.integers(0, 9, n), *(rng.integers(0, 5, n) == k for k in range(5))]).astype(float)
+    return rows, (rows[:, 0] + rows[:, 4] + rng.normal(size=n) > 0).astype(float)
+
+
+@pytest.mark.parametrize("columns", [[0, 1, 2, 3, 4, 5, 6], [1, 3, 6], [2, 5], [0]])
+def test_histograms_hold_the_sums_of_each_node_and_step(columns):
+    table, _ = made_up_table(500)
+    data, rng = boosting.Binned.of(table), np.random.default_rng(4)
+    rows, values = np.flatnonzero(rng.random(500) < 0.7), rng.normal(size=(2, 500))
+    node = rng.integers(0, 3, len(rows))
+    found = boosting.Histograms(data).sums(rows, node, 4, np.array(columns), values)
+    for i, value in enumerate([*values, np.ones(500)]):
+        expected = np.zeros((4, len(data.edges)))
+        for row, own in zip(rows, node):
+            expected[own, data.codes[row]] += value[row]
+        assert np.array_equal(found[i], np.concatenate([expected[:, data.first[c]:data.first[c + 1]] for c in columns], axis=1))
+
+
+@pytest.mark.parametrize("n", [0, 1, 64, 1001])
+def test_scores_follow_each_tree_from_its_root_to_a_leaf(n, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK", 300)
+    table, label = made_up_table(1001)
+    trees = boosting.fit_trees(boosting.Binned.of(table), label, np.ones(1001), max_iter=12, step_size=0.2, max_depth=6,
+                               min_instances=5, subsampling_rate=0.8, feature_fraction=0.8, seed=1)
+    table[::50, 0] = np.nan
+    expected = []
+    for row in table[:n]:
+        margin = trees.base
+        for node in trees.roots:
+            while trees.left[node] != node:
+                node = trees.left[node] if row[trees.feature[node]] <= trees.edge[node] else trees.right[node]
+            margin += trees.value[node]
+        expected.append(margin)
+    assert boosting.Scorer(trees).margins(table[:n]).tolist() == expected
