@@ -4,12 +4,13 @@ Every text becomes its set of shingles, runs of a few words. SuperMinHash gives
 shingle a random permutation of the signature's slots; a shingle's value in a
 slot is its rank there plus a random fraction. Values of one shingle thus exclude
 each other, which lowers the variance, and ranks beyond the largest minimum need
-not be drawn. Bands of equal slots bring similar texts together. The texts of a band
-are not compared in pairs but in turns: each turn compares a hub with those that are in
-other components, unless theirs is the larger one. The first hub is the text that meets most others; later turns draw a few
-at random. A large group thus takes a fixed number of comparisons a text and band. Only bands of a
-few texts are compared in pairs; texts that share what sets them apart from the rest of
-their group meet there. Only links confirmed on the full shingle sets count. Texts with equal sets are represented by
+not be drawn. Bands of equal slots bring similar texts together: any two texts of a band are
+compared, unless other links have joined them already. To leave few such pairs, turns of hubs come
+first. Each turn compares a hub with those of its band that are in
+other components, unless theirs is the larger one. The first hub is the text that meets most others; the next turn draws a few
+at random. A large group thus takes a fixed number of comparisons a text and band. Then bands of a few
+texts are compared in pairs. In larger ones, the texts outside the largest component are
+compared with all others, in blocks of bounded size. Only links confirmed on the full shingle sets count. Texts with equal sets are represented by
 one of them throughout.
 """
 
@@ -27,9 +28,10 @@ from chairlift.llm.text import cut, hashed_words, mix, runs_of_words, text_block
 
 SLOTS = 120
 MISSED = 1e-4  # share of the pairs just at the threshold that may share no band
-TURNS = 3
+TURNS = 2
 HUBS = 4  # texts of each band that a later turn compares with the others
-FEW = 32  # texts of a band that are all compared with each other, unless one component holds them
+FEW = 32  # texts of a band that a join compares in pairs; larger bands are compared in blocks
+BLOCK = 1 << 18  # shingles on either side of a block
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -158,6 +160,63 @@ def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, length: int,
     return tried, cut(_with_sets(tried, docs, length).mapInArrow(_confirm(threshold), "a long, b long"))
 
 
+def _across(threshold: int):
+    """Components that links join within a block: each text that asks, with all others that are in another component."""
+    def run(block: pa.Table) -> pa.Table:
+        labels, places = np.unique(block["label"].to_numpy(), return_inverse=True)
+        asks, asked = (np.flatnonzero(block[c].to_numpy()) for c in ("asks", "asked"))
+        joined = []
+        if len(asks) and len(asked):
+            sets = [np.frombuffer(x, np.uint64) for x in block["elements"].to_pylist()]
+            sizes = np.array([len(x) for x in sets])
+            codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+            theirs, starts = np.concatenate([codes[i] for i in asked]), np.cumsum(sizes[asked]) - sizes[asked]
+            top, own = np.arange(len(labels)), np.zeros(sizes.sum(), np.int32)
+            for i in asks:
+                apart = top[places[asked]] != top[places[i]]
+                if apart.any():
+                    own[codes[i]] = 1
+                    common = np.add.reduceat(own[theirs], starts)
+                    own[codes[i]] = 0
+                    alike = apart & (100 * common >= threshold * (sizes[i] + sizes[asked] - common))
+                    for other in np.unique(top[places[asked[alike]]]):
+                        joined.append((labels[top[places[i]]], labels[other]))
+                        top[top == other] = top[places[i]]
+        a, b = np.array(joined, np.int64).reshape(-1, 2).T
+        return pa.table({"label_a": a, "label_b": b})
+    return run
+
+
+def _links_across(labelled: DataFrame, docs: DataFrame, length: int, threshold: int) -> DataFrame:
+    """``label_a, label_b``: components joined by links between texts that share a band.
+
+    The texts outside a band's largest component ask, all of them are asked. Both sides are dealt
+    into parts of about BLOCK shingles; every two parts meet in a group of their own.
+    """
+    bands = labelled.groupBy("band").agg(F.max(F.struct("size", "label")).alias("largest"), F.min("label").alias("low"),
+                                         F.max("label").alias("high")).where("low < high")
+    texts = labelled.join(bands, "band").select("band", "id", "label", "n_shingles", (F.col("label") != F.col("largest.label")).alias("asks"))
+    parts = lambda n: F.ceil(F.sum(n) / BLOCK)
+    texts = cut(texts.join(texts.groupBy("band").agg(parts(F.when(F.col("asks"), F.col("n_shingles"))).alias("rows"),
+                                                     parts("n_shingles").alias("columns")), "band"))
+    sets = docs.join(texts.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = texts.join(sets.mapInArrow(_sets(length), "id long, elements binary"), "id").withColumns(
+        {"row": F.pmod(F.xxhash64("id"), "rows"), "column": F.pmod(F.xxhash64("id", F.lit(1)), "columns")})
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    asked = texts.withColumn("i", every("rows")).select(
+        "band", "i", F.col("column").alias("j"), "label", "elements", (F.col("asks") & (F.col("i") == F.col("row"))).alias("asks"), F.lit(True).alias("asked"))
+    asking = texts.where("asks and columns > 1").withColumn("j", every("columns")).where("j <> column").select(
+        "band", F.col("row").alias("i"), "j", "label", "elements", "asks", F.lit(False).alias("asked"))
+    return asked.unionByName(asking).groupBy("band", "i", "j").applyInArrow(_across(threshold), "label_a long, label_b long").distinct()
+
+
+def _join_up(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    """`labelled` after the components that `links` connects have become one."""
+    merged = components(links)
+    return cut(labelled.join(merged, F.col("label") == F.col("node"), "left").select(
+        "band", "id", "n", "n_shingles", "met", F.coalesce("component", "label").alias("label")))
+
+
 def _pair(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -177,11 +236,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     same = ["n_shingles", "set1", "set2"]
     classes = cut(rows.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id")))
     sketches = rows.join(classes, rows.doc_id == classes.id, "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
-    members = sketches.select("id", F.explode("bands").alias("band"))
+    members = sketches.select("id", "n_shingles", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = members.join(sizes, "band")
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
-    shared = cut(shared.select("band", "id", "n").join(met, "id"))
+    shared = cut(shared.select("band", "id", "n", "n_shingles").join(met, "id"))
     tried = docs.sparkSession.createDataFrame([], "a long, b long")
     labelled = shared.withColumns({"label": F.col("id"), "size": F.lit(1).cast("long")})
     for turn in range(TURNS):
@@ -198,17 +257,16 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", le
             pairs = pairs.unionByName(few.join(others, "band").where("id < other and label <> other_label").select(*_pair("id", "other")))
         pairs = pairs.distinct()
         new, found = _links(pairs.join(tried, ["a", "b"], "left_anti"), sketches, docs, length, threshold)
-        if new.isEmpty():  # what still shares bands does so by chance
-            break
         tried = tried.unionByName(new)
         if not found.isEmpty():
-            merged = components(_attach(found, labelled.select("id", "label").distinct(), "label").select("label_a", "label_b").distinct())
-            labelled = cut(labelled.join(merged, F.col("label") == F.col("node"), "left").select(
-                "band", "id", "n", "met", F.coalesce("component", "label").alias("label")))
+            labelled = _join_up(labelled, _attach(found, labelled.select("id", "label").distinct(), "label").select("label_a", "label_b").distinct())
             # Sizes are told apart above that of a single text, which is in at most this many bands.
             single = 2 * SLOTS // rows_per_band(threshold)
             large = labelled.groupBy("label").agg(F.count("*").alias("size")).where(F.col("size") > single)
             labelled = cut(labelled.join(large, "label", "left").withColumn("size", F.coalesce("size", F.lit(single).cast("long"))))
+    links = cut(_links_across(labelled.where(F.col("n") > FEW), docs, length, threshold))
+    if not links.isEmpty():
+        labelled = _join_up(labelled, links)
     joined = labelled.select("id", F.col("label").alias("component")).distinct()
     named = classes.join(joined, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     out = rows.select("doc_id", *same).join(named, same, "left")

@@ -96,6 +96,18 @@ def test_near_copies_that_differ_from_the_centre_of_their_group(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_near_copies_amid_many_texts_that_are_almost_as_similar(spark):
+    common = [f"common{i}" for i in range(90)]
+    texts = [(i, " ".join(common + [f"pair{i // 2}x{k}" for k in range(3)] + [f"own{i}x{k}" for k in range(7)])) for i in range(600)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), length=1, threshold=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i in range(600)}  # 93 of 107 words in a pair, else 90 of 110
+
+
+def test_blocks_of_a_large_band_cover_all_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 2000)
+    test_near_copies_amid_many_texts_that_are_almost_as_similar(spark)
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(2)
     found = []
