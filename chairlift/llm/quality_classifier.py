@@ -146,10 +146,10 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Model | None, DataFrame]:
     check = content[held], metadata[held], good[held]
     prior = float(np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
     model = _train(data, check, prior)
-    pool = views.join(labels, "doc_id", "left_anti")
     taught = {v: [data[v]] for v in VIEWS}
     for turn in range(ROUNDS):
-        scored = cut(pool.mapInArrow(_scores(model), SCORES))
+        # Scores are joined with the labels rather than the views, whose rows are forty times as wide.
+        scored = cut(views.mapInArrow(_scores(model), SCORES).join(labels, "doc_id", "left_anti"))
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
             for verdict in (0, 1):
                 sure, doubt = F.col(f"by_{teacher}"), F.col(f"by_{pupil}")

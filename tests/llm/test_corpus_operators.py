@@ -301,6 +301,15 @@ def test_classifier_learns_from_few_labels(spark):
     assert quality_classifier.drop_low_quality(docs, labels.limit(0)).count() == 401
 
 
+def test_labels_meet_scores_and_not_the_wide_views(spark, docs, monkeypatch):
+    plans, cut = [], quality_classifier.cut
+    monkeypatch.setattr(quality_classifier, "cut", lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or cut(df))
+    labels = docs.where("doc_id is not null").selectExpr("doc_id", "cast(doc_id % 2 as int) as quality").where("doc_id % 3 > 0")
+    model, _ = quality_classifier.train(docs.selectExpr("doc_id", "text", "'a' as source", "'en' as lang"), labels)
+    assert model is not None and len(plans) == 1 + quality_classifier.ROUNDS
+    assert all("Join" in plan and "Join" not in plan[plan.index("MapInArrow"):] for plan in plans[1:])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.duplicate_groups(none).count() == 0
