@@ -199,8 +199,9 @@ def _links_across(labelled: DataFrame, docs: DataFrame, length: int, threshold:
     parts = lambda n: F.ceil(F.sum(n) / BLOCK)
     texts = cut(texts.join(texts.groupBy("band").agg(parts(F.when(F.col("asks"), F.col("n_shingles"))).alias("rows"),
                                                      parts("n_shingles").alias("columns")), "band"))
-    sets = docs.join(texts.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    texts = texts.join(sets.mapInArrow(_sets(length), "id long, elements binary"), "id").withColumns(
+    sets = docs.join(texts.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(length), "id long, elements binary")
+    sets = sets.where("length(elements) > 0").dropDuplicates(["id"])  # a repeated identifier may also have a text without words
+    texts = texts.join(sets, "id").withColumns(
         {"row": F.pmod(F.xxhash64("id"), "rows"), "column": F.pmod(F.xxhash64("id", F.lit(1)), "columns")})
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     asked = texts.withColumn("i", every("rows")).select(
