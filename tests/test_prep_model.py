@@ -171,3 +171,12 @@ def test_scores_follow_each_tree_from_its_root_to_a_leaf(n, monkeypatch):
             margin += trees.value[node]
         expected.append(margin)
     assert boosting.Scorer(trees).margins(table[:n]).tolist() == expected
+
+
+def test_trees_do_not_depend_on_the_order_of_the_rows():
+    table, label = made_up_table(2000)
+    order = np.random.default_rng(5).permutation(2000)
+    first, second = (boosting.fit_trees(boosting.Binned.of(table[at]), label[at], np.where(label[at] == 0, 1.5, 1.0), max_iter=20, step_size=0.2,
+                                        max_depth=5, min_instances=20, subsampling_rate=1.0, feature_fraction=1.0, seed=1)
+                     for at in (np.arange(2000), order))
+    assert first.to_bytes() == second.to_bytes()
