@@ -180,3 +180,21 @@ def test_trees_do_not_depend_on_the_order_of_the_rows():
                                         max_depth=5, min_instances=20, subsampling_rate=1.0, feature_fraction=1.0, seed=1)
                      for at in (np.arange(2000), order))
     assert first.to_bytes() == second.to_bytes()
+
+
+def test_few_scores_are_told_apart_to_find_the_best_threshold(spark):
+    rng = np.random.default_rng(6)
+    churners, renewers = rng.beta(4, 2, 8_000), rng.beta(2, 4, 12_000)
+    scored = spark.createDataFrame([(0, x[::2].tolist(), y[::2].tolist()) for x, y in [(churners, renewers), (churners[1:], renewers[1:])]],
+                                   "trial int, churners array<double>, renewers array<double>")
+    found = model._candidates(scored, 1).toPandas().sort_values("threshold", ascending=False)
+    assert (found.churners.sum(), found.renewers.sum()) == (8_000, 12_000)
+    assert len(found) < 8_000
+
+    def best(threshold, hit, wrong):
+        f2 = 5 * np.cumsum(hit) / (4 * 8_000 + np.cumsum(hit) + np.cumsum(wrong))
+        return f2.max(), threshold[f2.argmax()]
+
+    every = np.concatenate([churners, renewers])
+    order, hit = np.argsort(-every), np.arange(20_000) < 8_000
+    assert best(found.threshold.to_numpy(), found.churners, found.renewers) == best(every[order], hit[order], ~hit[order])
