@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chairlift.llm.components import components
@@ -109,8 +109,10 @@ def _sets(length: int):
         for batch in batches:
             for first, last, data, ends in text_blocks(batch["text"]):
                 hashes, _, offsets = hashed_words(data, ends, fold_case=True)
-                sets = [shingles(hashes[offsets[i]:offsets[i + 1]], length).tobytes() for i in range(last - first)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, last - first), pa.array(sets, pa.binary())], names=["id", "elements"])
+                sets = [shingles(hashes[offsets[i]:offsets[i + 1]], length) for i in range(last - first)]
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                sets = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, last - first), sets], names=["id", "elements"])
     return run
 
 
@@ -127,16 +129,12 @@ def _alike(threshold: int):
     return run
 
 
-def _confirm(threshold: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for a, b in zip(batch["elements_a"], batch["elements_b"]):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
-                good.append(100 * common >= threshold * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-    return run
+def _reaches(threshold: int) -> Column:
+    """Whether 100 * common shingles >= `threshold` * all shingles of both ends."""
+    # Compared row by row: a batch of pairs with both full sets would take much memory outside Spark's.
+    a, b = F.col("elements_a"), F.col("elements_b")
+    size = lambda x: F.size(x).cast("long")
+    return size(F.array_intersect(a, b)) * (100 + threshold) >= (size(a) + size(b)) * threshold
 
 
 def _attach(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -150,14 +148,14 @@ def _with_sets(pairs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """`pairs` with the full shingle sets of both ends."""
     # Spark knows the size of a written table and broadcasts it only if it is small.
     ends = cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets(length), "id long, elements binary")
+    sets = docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets(length), "id long, elements array<long>")
     return _attach(pairs, sets, "elements").select("a", "b", "elements_a", "elements_b")
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, length: int, threshold: int) -> tuple[DataFrame, DataFrame]:
     """(pairs whose signatures are alike, those that reach the threshold on their full sets)."""
     tried = cut(_attach(pairs, sketches, "slots").mapInArrow(_alike(threshold), "a long, b long"))
-    return tried, cut(_with_sets(tried, docs, length).mapInArrow(_confirm(threshold), "a long, b long"))
+    return tried, cut(_with_sets(tried, docs, length).where(_reaches(threshold)).select("a", "b"))
 
 
 def _across(threshold: int):
@@ -167,9 +165,9 @@ def _across(threshold: int):
         asks, asked = (np.flatnonzero(block[c].to_numpy()) for c in ("asks", "asked"))
         joined = []
         if len(asks) and len(asked):
-            sets = [np.frombuffer(x, np.uint64) for x in block["elements"].to_pylist()]
-            sizes = np.array([len(x) for x in sets])
-            codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+            sets = block["elements"].combine_chunks()
+            sizes = sets.value_lengths().to_numpy().astype(np.int64)
+            codes = np.split(np.unique(sets.flatten().to_numpy(), return_inverse=True)[1], np.cumsum(sizes)[:-1])
             theirs, starts = np.concatenate([codes[i] for i in asked]), np.cumsum(sizes[asked]) - sizes[asked]
             top, own = np.arange(len(labels)), np.zeros(sizes.sum(), np.int32)
             for i in asks:
@@ -199,8 +197,8 @@ def _links_across(labelled: DataFrame, docs: DataFrame, length: int, threshold:
     parts = lambda n: F.ceil(F.sum(n) / BLOCK)
     texts = cut(texts.join(texts.groupBy("band").agg(parts(F.when(F.col("asks"), F.col("n_shingles"))).alias("rows"),
                                                      parts("n_shingles").alias("columns")), "band"))
-    sets = docs.join(texts.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(length), "id long, elements binary")
-    sets = sets.where("length(elements) > 0").dropDuplicates(["id"])  # a repeated identifier may also have a text without words
+    sets = docs.join(texts.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(length), "id long, elements array<long>")
+    sets = sets.where("size(elements) > 0").dropDuplicates(["id"])  # a repeated identifier may also have a text without words
     texts = texts.join(sets, "id").withColumns(
         {"row": F.pmod(F.xxhash64("id"), "rows"), "column": F.pmod(F.xxhash64("id", F.lit(1)), "columns")})
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))

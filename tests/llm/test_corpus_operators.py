@@ -79,6 +79,14 @@ def test_near_copies(docs):
     assert {tuple(r) for r in found} == similar_groups([(i, t) for i, t, *_ in corpus()])
 
 
+def test_pairs_are_confirmed_on_their_full_sets_without_leaving_spark(spark):
+    pairs = spark.createDataFrame([(17, list(range(20)), list(range(3, 20))), (16, list(range(20)), list(range(4, 20))), (0, [1], [2])],
+                                  "common long, elements_a array<long>, elements_b array<long>")
+    found = pairs.where(near_dedup._reaches(85))
+    assert [r.common for r in found.collect()] == [17]
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_copies_that_differ_from_the_centre_of_their_group(spark):
     rng = random.Random(11)
     texts = []
