@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +199,10 @@ def test_few_scores_are_told_apart_to_find_the_best_threshold(spark):
     every = np.concatenate([churners, renewers])
     order, hit = np.argsort(-every), np.arange(20_000) < 8_000
     assert best(found.threshold.to_numpy(), found.churners, found.renewers) == best(every[order], hit[order], ~hit[order])
+
+
+def test_small_batches_are_scored_together():
+    batches = [pd.DataFrame({"features": [np.array([float(i), k]) for k in range(10_000)], "renewed": [i % 2] * 10_000}) for i in range(9)]
+    found = list(model._blocks(iter([batches[0][:0], *batches])))
+    assert [len(rows) for rows, _ in found] == [40_000, 40_000, 10_000]
+    assert np.array_equal(np.concatenate([rows for rows, _ in found])[:, 0], np.repeat(np.arange(9), 10_000))
