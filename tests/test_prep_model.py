@@ -201,6 +201,16 @@ def test_few_scores_are_told_apart_to_find_the_best_threshold(spark):
     assert best(found.threshold.to_numpy(), found.churners, found.renewers) == best(every[order], hit[order], ~hit[order])
 
 
+@pytest.mark.parametrize("columns", [[0, 1, 2, 3, 4, 5, 6], [1, 3, 6], [2, 5], [0]])
+def test_columns_that_tell_the_same_are_summed_up_together(columns):
+    table, _ = made_up_table(500)
+    data, rng, columns = boosting.Binned.of(table), np.random.default_rng(4), np.array(columns)
+    rows, values = np.flatnonzero(rng.random(500) < 0.7), boosting.exact(rng.normal(size=(2, 500)), 1e4)
+    node, bundles = rng.integers(0, 3, len(rows)), boosting.Bundles(data)
+    assert np.array_equal(bundles.sums(rows, node, 4, columns, values), boosting.Histograms(data).sums(rows, node, 4, columns, values))
+    assert len(bundles.parts) == 3
+
+
 def test_small_batches_are_scored_together():
     batches = [pd.DataFrame({"features": [np.array([float(i), k]) for k in range(10_000)], "renewed": [i % 2] * 10_000}) for i in range(9)]
     found = list(model._blocks(iter([batches[0][:0], *batches])))
