@@ -144,12 +144,17 @@ def _attach(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _full_sets(docs: DataFrame, ids: DataFrame, length: int) -> DataFrame:
+    """``id, elements``: the full shingle sets of the texts with these identifiers. Only the sets are shuffled, not the texts."""
+    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets(length), "id long, elements array<long>")
+    return sets.where("size(elements) > 0").dropDuplicates(["id"])  # a repeated identifier may also have a text without words
+
+
 def _with_sets(pairs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """`pairs` with the full shingle sets of both ends."""
     # Spark knows the size of a written table and broadcasts it only if it is small.
     ends = cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sets(length), "id long, elements array<long>")
-    return _attach(pairs, sets, "elements").select("a", "b", "elements_a", "elements_b")
+    return _attach(pairs, _full_sets(docs, ends, length), "elements").select("a", "b", "elements_a", "elements_b")
 
 
 def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, length: int, threshold: int) -> tuple[DataFrame, DataFrame]:
@@ -197,9 +202,7 @@ def _links_across(labelled: DataFrame, docs: DataFrame, length: int, threshold:
     parts = lambda n: F.ceil(F.sum(n) / BLOCK)
     texts = cut(texts.join(texts.groupBy("band").agg(parts(F.when(F.col("asks"), F.col("n_shingles"))).alias("rows"),
                                                      parts("n_shingles").alias("columns")), "band"))
-    sets = docs.join(texts.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(_sets(length), "id long, elements array<long>")
-    sets = sets.where("size(elements) > 0").dropDuplicates(["id"])  # a repeated identifier may also have a text without words
-    texts = texts.join(sets, "id").withColumns(
+    texts = texts.join(_full_sets(docs, texts.select(F.col("id").alias("doc_id")).distinct(), length), "id").withColumns(
         {"row": F.pmod(F.xxhash64("id"), "rows"), "column": F.pmod(F.xxhash64("id", F.lit(1)), "columns")})
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     asked = texts.withColumn("i", every("rows")).select(

@@ -87,6 +87,14 @@ def test_pairs_are_confirmed_on_their_full_sets_without_leaving_spark(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sets_are_shuffled_and_not_the_texts(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d e f g"), (2, "d e f g"), (2, " "), (3, "h")], "doc_id long, text string")
+    found = near_dedup._full_sets(docs, docs.select("doc_id").where("doc_id < 3").distinct().hint("broadcast"), 3)
+    assert sorted((r.id, len(r.elements)) for r in found.collect()) == [(1, 1), (2, 2)]
+    plan = near_dedup._with_sets(spark.createDataFrame([(1, 2)], "a long, b long"), docs, 3)._jdf.queryExecution().sparkPlan().toString()
+    assert "MapInArrow" in plan and "Aggregate" not in plan[plan.rindex("MapInArrow"):]
+
+
 def test_near_copies_that_differ_from_the_centre_of_their_group(spark):
     rng = random.Random(11)
     texts = []
